@@ -22,6 +22,14 @@ _PARTS = {
     "ods_employee_rejects": ["_sales_checked", "_geography_lookup", "_employees_checked", "_employee_rejects"],
     "technical_rejects_log": ["_sales_checked", "_geography_lookup", "_employees_checked", "_employee_rejects"],
     "reject_summary": ["_sales_checked", "_geography_lookup", "_employees_checked", "_employee_rejects"],
+    "ods_sales_by_order": ["_sales_checked"],
+    "mapping_issues": ["_mapping_findings"],
+    "mapping_warnings": ["_mapping_findings"],
+    "audited_mappings": ["_mapping_findings"],
+    "mapping_audit_summary": ["_mapping_findings"],
+    "employee_dimension_as_of": ["_sales_checked", "_employee_versions"],
+    "sales_by_employee_country_year": ["_sales_checked", "_employee_versions"],
+    "fact_unknown_members": ["_sales_checked", "_employee_versions"],
 }
 
 
