@@ -243,3 +243,29 @@ def merge_sales_file(table: DataFrame, file_lines: DataFrame) -> DataFrame:
     lines = file_lines.select(*ODS_SALES_COLUMNS, "line_no")
     passing = good_rows(convert_or_reject(lines, sales_checks()))
     return merge_by_key(table, passing, ["OrderNumber"], ["line_no"])
+
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """A daily warehouse run: the dimensions as they stood after the earlier extracts take the newest
+    customer extract as type 1 and the newest employee extract as type 2 (as of its day), then the
+    sales fact is keyed against the new dimensions. Returns the rows of each published table."""
+    customers = read_input(spark, folder, "customer_batches")
+    employees = read_input(spark, folder, "employee_batches")
+    c_day = customers.agg(F.max("batch_date")).first()[0]
+    e_day = employees.agg(F.max("batch_date")).first()[0]
+    before_c = reload_table(customer_dimension(customers.filter(F.col("batch_date") < F.lit(c_day))), "dim_customer")
+    before_e = reload_table(employee_dimension(employees.filter(F.col("batch_date") < F.lit(e_day))), "dim_employee_scd2")
+    dim_c = reload_table(
+        apply_extract(before_c, customers.filter(F.col("batch_date") == F.lit(c_day)), CUSTOMER_KEY, CUSTOMER_ATTRS, "CustomerKey", 1),
+        "dim_customer",
+    )
+    dim_e = reload_table(
+        apply_extract(before_e, employees.filter(F.col("batch_date") == F.lit(e_day)), EMPLOYEE_KEY, EMPLOYEE_ATTRS, "EmployeeKey", 2, as_of=e_day),
+        "dim_employee_scd2",
+    )
+    facts = reload_table(fact_rows(read_input(spark, folder, "sales_feed"), dim_c, dim_e), "fact_sales")
+    counts = [
+        t.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for name, t in (("dim_customer", dim_c), ("dim_employee_scd2", dim_e), ("fact_sales", facts))
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
