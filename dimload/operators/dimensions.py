@@ -43,7 +43,7 @@ def resolve_rows(df: DataFrame, by: Sequence[str], attrs: Sequence[str], order_c
     )
     per_group = per_time.groupBy(*by).agg(F.max(F.struct(order_col, "_lo", "_hi")).alias("_top"))
     conflict = ~F.col("_top._lo").eqNullSafe(F.col("_top._hi"))
-    msg = F.concat(F.lit("conflicting rows for one key at its latest time: "), F.to_json(F.struct(*by)))
+    msg = F.concat(F.lit("conflicting rows for one key at its latest time: "), F.to_json(F.struct(*by), {"ignoreNullFields": "false"}))
     return per_group.filter(fail_if(conflict, msg)).select(
         *by, *[F.col("_top._lo")[a].alias(a) for a in attrs], F.col("_top")[order_col].alias(order_col)
     )

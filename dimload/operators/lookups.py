@@ -53,7 +53,7 @@ def lookup_enrich(
         cond = c if cond is None else cond & c
     joined = df.join(reduced, cond, "left")
     if on_miss == "fail":
-        missing = F.concat(F.lit("lookup found no reference row for "), F.to_json(F.struct(*[df[k] for k in keys])))
+        missing = F.concat(F.lit("lookup found no reference row for "), F.to_json(F.struct(*[df[k] for k in keys]), {"ignoreNullFields": "false"}))
         joined = joined.filter(fail_if(F.col(_MATCH).isNull(), missing))
     elif on_miss != "null":
         raise ValueError("on_miss must be 'fail' or 'null'")
