@@ -177,6 +177,33 @@ def format_of(path_col) -> F.Column:
     )
 
 
+def read_files(
+    spark: SparkSession,
+    path: str,
+    format: str | None = None,
+    columns: Sequence[str] | None = None,
+    sheet: str = "Employees$",
+    csv_sep: str = ";",
+    delimited_sep: str = "|",
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Read ``path`` in the format its extension names (or ``format``): a workbook sheet, ';' CSV,
+    Parquet, or '|'-delimited text, the text formats with a header and no text qualifier.
+
+    Text formats need ``columns`` (read as text); Parquet keeps its own schema.
+    """
+    fmt = format or {"xlsx": "workbook", "xls": "workbook", "csv": "csv", "parquet": "parquet"}.get(
+        path.rstrip("/").rsplit(".", 1)[-1].lower(), "delimited"
+    )
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if columns is None:
+        raise ValueError(f"reading {fmt} needs the column names")
+    if fmt == "workbook":
+        return read_workbooks(spark, path, sheet, columns, glob="*")
+    return read_delimited(spark, path, columns, csv_sep if fmt == "csv" else delimited_sep, encoding)
+
+
 def _plain_path(c) -> F.Column:
     return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
 
