@@ -194,3 +194,17 @@ def test_merge_by_key_replaces_and_is_idempotent(spark):
     key = lambda r: (r[0] is not None, r[0] or "")
     assert sorted([tuple(r) for r in once.collect()], key=key) == expected
     assert sorted([tuple(r) for r in twice.collect()], key=key) == expected
+
+
+def test_daily_run_equals_replay_of_all_extracts(spark):
+    from dimload.plans import warehouse
+
+    folder = data_dir("sf0.001")
+    counts = {r.table_name: r.row_count for r in warehouse.load_warehouse(spark, folder).collect()}
+    customers = spark.table("dim_customer")
+    employees = spark.table("dim_employee_scd2")
+    full_c = warehouse.customer_dimension(read_input(spark, folder, "customer_batches"))
+    full_e = warehouse.employee_dimension(read_input(spark, folder, "employee_batches"))
+    assert _rows(customers, customers.columns) == _rows(full_c.select(customers.columns), customers.columns)
+    assert _rows(employees, employees.columns) == _rows(full_e.select(employees.columns), employees.columns)
+    assert counts["fact_sales"] == spark.table("fact_sales").count()
