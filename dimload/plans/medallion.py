@@ -84,15 +84,16 @@ def mapping_table(spark: SparkSession, source_table: str, target_table: str, row
 
 
 def publish_silver(bronze: DataFrame, mappings: DataFrame, target: str, at: _dt.datetime | None = None) -> DataFrame:
-    """Write the silver table of ``target`` and append its expectation counts, measured while writing."""
+    """Write the silver table of ``target`` and append its expectation counts, measured while writing.
+    ``_processed_time`` is the run time ``at``."""
     spark = bronze.sparkSession
+    at = run_time(at)
     silver = apply_mapping(bronze, mappings, target, at)
     rules = infer_expectations(silver.drop("_processed_time").schema)
     observed, obs, names = observe_expectations(silver, target, rules)
     table = reload_table(observed, target)
     counts = obs.get
-    stamp = run_time(at)
-    results = [(target, n, int(counts[f"_p{i}"]), int(counts["_rows"] - counts[f"_p{i}"]), stamp) for i, n in enumerate(names)]
+    results = [(target, n, int(counts[f"_p{i}"]), int(counts["_rows"] - counts[f"_p{i}"]), at) for i, n in enumerate(names)]
     if not spark.catalog.tableExists(EXPECTATION_LOG):
         create_empty(spark, EXPECTATION_LOG, EXPECTATION_LOG_SCHEMA)
     append_table(spark.createDataFrame(results, EXPECTATION_LOG_SCHEMA), EXPECTATION_LOG)

@@ -30,6 +30,8 @@ _PARTS = {
     "employee_dimension_as_of": ["_sales_checked", "_employee_versions"],
     "sales_by_employee_country_year": ["_sales_checked", "_employee_versions"],
     "fact_unknown_members": ["_sales_checked", "_employee_versions"],
+    "warehouse_counts": ["_sales_checked", "_employee_versions"],
+    "gold_fact_sales": ["_sales_checked"],
 }
 
 

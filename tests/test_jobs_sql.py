@@ -26,6 +26,11 @@ UNORDERED = [
     ("mapping_warnings", catalogue.audit_mapping_warnings),
     ("audited_mappings", catalogue.audit_column_mappings),
     ("mapping_audit_summary", catalogue.audit_mapping_summary),
+    ("appended_employees", warehouse.append_with_column_map),
+    ("gold_fact_sales", medallion.gold_fact_table),
+    ("silver_sales", medallion.silver_mapped_table),
+    ("column_lineage", catalogue.trace_column_lineage),
+    ("warehouse_counts", warehouse.load_warehouse),
 ]
 ORDERED = [
     ("sales_lines_in_file_order", lines.sales_lines_in_file_order),
