@@ -151,7 +151,7 @@ def load_ods_sales(spark: SparkSession, folder: str, at: _dt.datetime | None = N
     """Empty and reload the ODS sales table from the staged sales lines; append the rejects to the
     technical reject log. Checks and typing happen in one projection whose result feeds both writes."""
     at = run_time(at)
-    tagged = tag_sales(read_input(spark, folder, "sales_feed")).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = tag_sales(read_input(spark, folder, "sales_feed", parse_heavy=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         table = reload_table(good_rows(tagged), "ods_sales")
         append_table(reject_records(tagged, SALES_PACKAGE, SALES_TASK, at), _reject_log(spark))
@@ -162,9 +162,8 @@ def load_ods_sales(spark: SparkSession, folder: str, at: _dt.datetime | None = N
 
 def ods_sales_rejects(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
     """Reject records of the sales load, appended to the technical reject log."""
-    rejects = sales_reject_rows(read_input(spark, folder, "sales_feed"), run_time(at))
-    location = f"{_reject_location(spark)}"
-    rejects.write.mode("append").parquet(location)
+    rejects = sales_reject_rows(read_input(spark, folder, "sales_feed", parse_heavy=True), run_time(at))
+    rejects.write.mode("append").parquet(_reject_location(spark))
     return rejects
 
 
@@ -208,4 +207,4 @@ def technical_rejects_log(spark: SparkSession, folder: str, at: _dt.datetime | N
     geography = read_input(spark, folder, "geography_feed")
     staged = staged_employee_sheet(read_input(spark, folder, "employee_sheet"))
     append_table(employee_reject_rows(staged, geography, at), REJECT_LOG)
-    return append_table(sales_reject_rows(read_input(spark, folder, "sales_feed"), at), REJECT_LOG)
+    return append_table(sales_reject_rows(read_input(spark, folder, "sales_feed", parse_heavy=True), at), REJECT_LOG)

@@ -39,7 +39,8 @@ def revenue_by_continent_year_rows(sales: DataFrame, geography: DataFrame) -> Da
 
 
 def revenue_by_continent_year(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_by_continent_year_rows(read_input(spark, folder, "sales_feed"), read_input(spark, folder, "geography_feed"))
+    sales = read_input(spark, folder, "sales_feed", parse_heavy=True)
+    return revenue_by_continent_year_rows(sales, read_input(spark, folder, "geography_feed"))
 
 
 def revenue_by_customer_rows(sales: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def revenue_by_customer_rows(sales: DataFrame) -> DataFrame:
 
 
 def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_by_customer_rows(read_input(spark, folder, "sales_feed"))
+    return revenue_by_customer_rows(read_input(spark, folder, "sales_feed", parse_heavy=True))
 
 
 def conflicts(customers: DataFrame, key: str = "CustomerAccountNumber", columns=tuple(CUSTOMER_ATTRS)) -> DataFrame:

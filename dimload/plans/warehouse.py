@@ -95,7 +95,7 @@ def fact_rows(sales: DataFrame, customers: DataFrame, employees: DataFrame, carr
 
 def dim_customer_scd1(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the type 1 customer dimension built from every customer extract."""
-    return reload_table(customer_dimension(read_input(spark, folder, "customer_batches")), "dim_customer")
+    return reload_table(customer_dimension(read_input(spark, folder, "customer_batches", parse_heavy=True)), "dim_customer")
 
 
 def dim_employee_scd0(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Publish both dimensions, then the sales fact keyed against what was published."""
     customers = dim_customer_scd1(spark, folder)
     employees = dim_employee_scd2(spark, folder)
-    facts = fact_rows(read_input(spark, folder, "sales_feed"), customers, employees)
+    facts = fact_rows(read_input(spark, folder, "sales_feed", parse_heavy=True), customers, employees)
     return reload_table(facts, "fact_sales")
 
 
@@ -154,7 +154,7 @@ def sales_by_employee_country_year(spark: SparkSession, folder: str) -> DataFram
     Orders are first summed per employee and day (map-side, so hot sellers collapse early); only
     those sums meet the dimension versions in the date-range join.
     """
-    orders = ods_sales_rows(read_input(spark, folder, "sales_feed"))
+    orders = ods_sales_rows(read_input(spark, folder, "sales_feed", parse_heavy=True))
     versions = employee_dimension(read_input(spark, folder, "employee_batches"), 2)
     per_day = orders.groupBy("EmployeeIdentifier", F.to_date("OrderDate").alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("TotalCost").alias("_rev")
@@ -235,7 +235,7 @@ def sales_upserts(sales: DataFrame) -> DataFrame:
 
 def upsert_ods_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the ODS sales table keyed by order number after all sales files are merged."""
-    return reload_table(sales_upserts(read_input(spark, folder, "sales_feed")), "ods_sales_by_order")
+    return reload_table(sales_upserts(read_input(spark, folder, "sales_feed", parse_heavy=True)), "ods_sales_by_order")
 
 
 def merge_sales_file(table: DataFrame, file_lines: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """A daily warehouse run: the dimensions as they stood after the earlier extracts take the newest
     customer extract as type 1 and the newest employee extract as type 2 (as of its day), then the
     sales fact is keyed against the new dimensions. Returns the rows of each published table."""
-    customers = read_input(spark, folder, "customer_batches")
+    customers = read_input(spark, folder, "customer_batches", parse_heavy=True)
     employees = read_input(spark, folder, "employee_batches")
     c_day = customers.agg(F.max("batch_date")).first()[0]
     e_day = employees.agg(F.max("batch_date")).first()[0]
@@ -263,7 +263,7 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         apply_extract(before_e, employees.filter(F.col("batch_date") == F.lit(e_day)), EMPLOYEE_KEY, EMPLOYEE_ATTRS, "EmployeeKey", 2, as_of=e_day),
         "dim_employee_scd2",
     )
-    facts = reload_table(fact_rows(read_input(spark, folder, "sales_feed"), dim_c, dim_e), "fact_sales")
+    facts = reload_table(fact_rows(read_input(spark, folder, "sales_feed", parse_heavy=True), dim_c, dim_e), "fact_sales")
     counts = [
         t.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for name, t in (("dim_customer", dim_c), ("dim_employee_scd2", dim_e), ("fact_sales", facts))
