@@ -76,10 +76,10 @@ def observe_expectations(df: DataFrame, name: str, rules: Mapping[str, Column] |
     return df.observe(obs, *expectation_counts(rules)), obs, list(rules)
 
 
-def _row_identity(df: DataFrame) -> Column:
-    """A whole row with a NULL flag per column, so rows differing only in where a NULL sits stay
-    distinct when hashed."""
-    return F.struct(*[x for c in df.columns for x in (F.col(c), F.col(c).isNull())])
+def _row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of the whole row, computed in generated code. Each column is followed by its
+    NULL flag, so rows that differ only in where a NULL sits hash differently."""
+    return F.xxhash64(*[x for c in df.columns for x in (F.col(c), F.col(c).isNull())])
 
 
 def table_metrics(tables: Mapping[str, DataFrame], at: _dt.datetime, approx: bool = False, rsd: float = 0.01) -> DataFrame:
@@ -92,7 +92,7 @@ def table_metrics(tables: Mapping[str, DataFrame], at: _dt.datetime, approx: boo
     parts = []
     for name, df in tables.items():
         if approx:
-            distinct = F.approx_count_distinct(_row_identity(df), rsd).cast("double").alias("approx_distinct_count")
+            distinct = F.approx_count_distinct(_row_hash(df), rsd).cast("double").alias("approx_distinct_count")
         else:
             distinct = F.count_distinct(F.struct(*df.columns)).alias("distinct_count")
         parts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), distinct))

@@ -134,7 +134,10 @@ def quality_metrics(spark: SparkSession, folder: str, at: _dt.datetime | None =
 
 
 def approx_quality_metrics(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
-    """As :func:`quality_metrics` with an estimated distinct count (HyperLogLog++, 1% relative error)."""
+    """As :func:`quality_metrics` with an estimated distinct count (HyperLogLog++, 1% relative error).
+
+    Sketches are merged instead of distinct rows being shuffled, so the cost does not grow with the
+    number of distinct rows."""
     return table_metrics(_sources(spark, folder), run_time(at), approx=True)
 
 
