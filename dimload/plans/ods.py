@@ -9,23 +9,26 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dimload.functions import make_email, parse_amount, parse_date, parse_day_start, parse_int, strip_currency
+from dimload.functions import fail_if, make_email, parse_amount, parse_date, parse_day_start, parse_int, strip_currency
 from dimload.operators.lookups import lookup_enrich
 from dimload.operators.transforms import (
+    REJECT_COLUMN,
     REJECT_LOG_SCHEMA,
+    REJECT_MESSAGE,
     Check,
     convert_or_reject,
     distinct_rows,
     enforce_widths,
     good_rows,
+    overflow_column,
     reject_records,
 )
 from dimload.plans.inputs import EMPLOYEE_SHEET, read_input, run_time
-from dimload.sources.tables import append_table, create_empty, reload_table
+from dimload.sources.tables import append_table, create_empty, publish_outcome, read_outcome, reload_table, write_outcomes
 
 ODS_SALES_COLUMNS = [
     "CustomerAccountNumber", "OrderNumber", "OrderDate", "ShipDate", "EmployeeIdentifier", "SubTotal", "TotalCost",
@@ -150,13 +153,21 @@ def _reject_log(spark: SparkSession) -> str:
 def load_ods_sales(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
     """Empty and reload the ODS sales table from the staged sales lines; append the rejects to the
     technical reject log. Checks and typing happen in one projection whose result feeds both writes."""
-    at = run_time(at)
-    tagged = tag_sales(read_input(spark, folder, "sales_feed", parse_heavy=True)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table = reload_table(good_rows(tagged), "ods_sales")
-        append_table(reject_records(tagged, SALES_PACKAGE, SALES_TASK, at), _reject_log(spark))
-    finally:
-        tagged.unpersist()
+    tagged = tag_sales(read_input(spark, folder, "sales_feed", parse_heavy=True))
+    return _publish_with_rejects(spark, tagged, "ods_sales", ODS_SALES_COLUMNS, SALES_PACKAGE, SALES_TASK, run_time(at))
+
+
+def _publish_with_rejects(
+    spark: SparkSession, tagged: DataFrame, name: str, columns: list[str], package: str, task: str, at: _dt.datetime
+) -> DataFrame:
+    """One scan and one write split the tagged rows into loaded and rejected; the loaded part becomes
+    table ``name`` as written, the rejected part is turned into reject records for the log."""
+    outcome = F.when(F.col(REJECT_COLUMN).isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
+    location = write_outcomes(tagged.select(*columns, REJECT_COLUMN, REJECT_MESSAGE), outcome, name)
+    loaded_schema = T.StructType([tagged.schema[c] for c in columns])
+    table = publish_outcome(spark, name, location, "loaded", loaded_schema)
+    rejected = read_outcome(spark, location, "rejected", T.StructType([tagged.schema[REJECT_COLUMN], tagged.schema[REJECT_MESSAGE]]))
+    append_table(reject_records(rejected, package, task, at), _reject_log(spark))
     return table
 
 
@@ -180,16 +191,14 @@ def load_ods_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_ods_employees(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
     """Replace the ODS employees table from the staged workbook rows; append rejects to the log."""
-    at = run_time(at)
     staged = staged_employee_sheet(read_input(spark, folder, "employee_sheet"))
-    tagged = tag_employees(staged, read_input(spark, folder, "geography_feed")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = enforce_widths(good_rows(tagged).select(*ODS_EMPLOYEE_COLUMNS), EMPLOYEE_WIDTHS, "fail")
-        table = reload_table(good, "ods_employees")
-        append_table(reject_records(tagged, EMPLOYEE_PACKAGE, EMPLOYEE_TASK, at), _reject_log(spark))
-    finally:
-        tagged.unpersist()
-    return table
+    tagged = tag_employees(staged, read_input(spark, folder, "geography_feed"))
+    # Widths are checked on loaded rows only; a failed check fails the one write, so nothing is published.
+    widths = F.when(F.col(REJECT_COLUMN).isNull(), overflow_column(EMPLOYEE_WIDTHS))
+    checked = tagged.filter(fail_if(widths.isNotNull(), F.concat(F.lit("value wider than allowed in column "), widths)))
+    return _publish_with_rejects(
+        spark, checked, "ods_employees", ODS_EMPLOYEE_COLUMNS, EMPLOYEE_PACKAGE, EMPLOYEE_TASK, run_time(at)
+    )
 
 
 def ods_employee_rejects(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:

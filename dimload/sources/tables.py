@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimload.session import new_folder
+from dimload.session import new_folder, path_exists
 
 
 def _quote(name: str) -> str:
@@ -27,12 +27,20 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def _point(spark: SparkSession, name: str, location: str) -> None:
-    if table_exists(spark, name):
+def _shape(schema: T.StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
+def _point(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
+    """Point catalog table ``name`` at ``location``; a table of another shape is re-declared (it is
+    an external table, so dropping its entry removes no file)."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    if table_exists(spark, name) and _shape(spark.table(name).schema) == _shape(schema):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {_quote(name)}")
     else:
-        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet LOCATION '{location}'")
 
 
 def reload_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
@@ -44,10 +52,43 @@ def reload_table(df: DataFrame, name: str, location: str | None = None) -> DataF
     spark = df.sparkSession
     location = location or new_folder(spark, "tables", name)
     df.write.mode("errorifexists").parquet(location)
-    _point(spark, name, location)
+    _point(spark, name, location, df.schema)
     return spark.read.parquet(location)
 
 
+OUTCOME = "_outcome"
+
+
+def write_outcomes(df: DataFrame, outcome: Column, name: str) -> str:
+    """Write ``df`` once, split by the value of ``outcome`` into sub-folders ``_outcome=<value>``.
+
+    One scan and one write give every output of a multi-output flow (for example loaded rows and
+    rejected rows) without caching the input. Returns the folder; see :func:`read_outcome`.
+    """
+    spark = df.sparkSession
+    location = new_folder(spark, "outcomes", name)
+    df.withColumn(OUTCOME, outcome).write.partitionBy(OUTCOME).mode("errorifexists").parquet(location)
+    return location
+
+
+def read_outcome(spark: SparkSession, location: str, value: str, schema: T.StructType) -> DataFrame:
+    """Rows of one outcome written by :func:`write_outcomes`, with ``schema`` (empty if none)."""
+    path = f"{location}/{OUTCOME}={value}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def publish_outcome(spark: SparkSession, name: str, location: str, value: str, schema: T.StructType) -> DataFrame:
+    """Point catalog table ``name`` (with ``schema``) at one outcome of :func:`write_outcomes`, so
+    the rows are published without being written again."""
+    path = f"{location}/{OUTCOME}={value}"
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.parquet(path)
+    _point(spark, name, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def create_empty(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None) -> DataFrame:
     """Create (or reset to empty) catalog table ``name`` with ``schema`` in a new folder."""
     return reload_table(spark.createDataFrame([], schema), name, location)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimload.session import path_exists
+
 
 def _with_file_lineage(stream: DataFrame) -> DataFrame:
     return stream.withColumns(
@@ -64,13 +66,6 @@ def merge_schema(saved: T.StructType | None, found: T.StructType, corrupt_column
     return T.StructType(fields)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _saved_state(spark: SparkSession, state: str) -> tuple[T.StructType | None, str | None]:
     if not path_exists(spark, state):
         return None, None
