@@ -153,34 +153,33 @@ def _reject_log(spark: SparkSession) -> str:
 def load_ods_sales(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
     """Empty and reload the ODS sales table from the staged sales lines; append the rejects to the
     technical reject log. Checks and typing happen in one projection whose result feeds both writes."""
+    return _sales_load(spark, folder, at)[0]
+
+
+def _sales_load(spark: SparkSession, folder: str, at: _dt.datetime | None) -> tuple[DataFrame, DataFrame]:
     tagged = tag_sales(read_input(spark, folder, "sales_feed", parse_heavy=True))
     return _publish_with_rejects(spark, tagged, "ods_sales", ODS_SALES_COLUMNS, SALES_PACKAGE, SALES_TASK, run_time(at))
 
 
 def _publish_with_rejects(
     spark: SparkSession, tagged: DataFrame, name: str, columns: list[str], package: str, task: str, at: _dt.datetime
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """One scan and one write split the tagged rows into loaded and rejected; the loaded part becomes
-    table ``name`` as written, the rejected part is turned into reject records for the log."""
+    table ``name`` as written, the rejected part is turned into reject records appended to the log.
+    Returns the table and the reject records (read from the written rejected rows)."""
     outcome = F.when(F.col(REJECT_COLUMN).isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
     location = write_outcomes(tagged.select(*columns, REJECT_COLUMN, REJECT_MESSAGE), outcome, name)
     loaded_schema = T.StructType([tagged.schema[c] for c in columns])
     table = publish_outcome(spark, name, location, "loaded", loaded_schema)
     rejected = read_outcome(spark, location, "rejected", T.StructType([tagged.schema[REJECT_COLUMN], tagged.schema[REJECT_MESSAGE]]))
-    append_table(reject_records(rejected, package, task, at), _reject_log(spark))
-    return table
+    rejects = reject_records(rejected, package, task, at)
+    append_table(rejects, _reject_log(spark))
+    return table, rejects
 
 
 def ods_sales_rejects(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
-    """Reject records of the sales load, appended to the technical reject log."""
-    rejects = sales_reject_rows(read_input(spark, folder, "sales_feed", parse_heavy=True), run_time(at))
-    rejects.write.mode("append").parquet(_reject_location(spark))
-    return rejects
-
-
-def _reject_location(spark: SparkSession) -> str:
-    name = _reject_log(spark)
-    return spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").filter(F.col("col_name") == "Location").first()[1]
+    """Reject records of the sales load (the load runs, and appends them to the technical reject log)."""
+    return _sales_load(spark, folder, at)[1]
 
 
 def load_ods_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,6 +190,10 @@ def load_ods_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_ods_employees(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
     """Replace the ODS employees table from the staged workbook rows; append rejects to the log."""
+    return _employee_load(spark, folder, at)[0]
+
+
+def _employee_load(spark: SparkSession, folder: str, at: _dt.datetime | None) -> tuple[DataFrame, DataFrame]:
     staged = staged_employee_sheet(read_input(spark, folder, "employee_sheet"))
     tagged = tag_employees(staged, read_input(spark, folder, "geography_feed"))
     # Widths are checked on loaded rows only; a failed check fails the one write, so nothing is published.
@@ -202,18 +205,14 @@ def load_ods_employees(spark: SparkSession, folder: str, at: _dt.datetime | None
 
 
 def ods_employee_rejects(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
-    """Reject records of the employee load, appended to the technical reject log."""
-    staged = staged_employee_sheet(read_input(spark, folder, "employee_sheet"))
-    rejects = employee_reject_rows(staged, read_input(spark, folder, "geography_feed"), run_time(at))
-    rejects.write.mode("append").parquet(_reject_location(spark))
-    return rejects
+    """Reject records of the employee load (the load runs, and appends them to the technical reject log)."""
+    return _employee_load(spark, folder, at)[1]
 
 
 def technical_rejects_log(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
-    """A fresh reject log after one run: employee rejects appended, then sales rejects."""
+    """A fresh reject log after one run of the employee load and then the sales load."""
     at = run_time(at)
-    create_empty(spark, REJECT_LOG, REJECT_LOG_SCHEMA)
-    geography = read_input(spark, folder, "geography_feed")
-    staged = staged_employee_sheet(read_input(spark, folder, "employee_sheet"))
-    append_table(employee_reject_rows(staged, geography, at), REJECT_LOG)
-    return append_table(sales_reject_rows(read_input(spark, folder, "sales_feed", parse_heavy=True), at), REJECT_LOG)
+    log = create_empty(spark, REJECT_LOG, REJECT_LOG_SCHEMA)
+    _employee_load(spark, folder, at)
+    _sales_load(spark, folder, at)
+    return spark.table(REJECT_LOG).select(*log.columns)
