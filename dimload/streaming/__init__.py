@@ -37,8 +37,18 @@ def run_available(stream: DataFrame, target: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+# Files per micro-batch: a backlog is taken in bounded batches, each committed on its own.
+MAX_FILES_PER_BATCH = 1000
+
+
 def ingest_file_stream(
-    spark: SparkSession, path: str, schema: T.StructType, target: str, checkpoint: str, format: str = "json"
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    target: str,
+    checkpoint: str,
+    format: str = "json",
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> None:
     """Append each new file under ``path`` (a folder or glob) to the bronze table at ``target``.
 
@@ -46,7 +56,9 @@ def ingest_file_stream(
     ``_source_file`` (the file's path) and ``_ingestion_time``. A file already taken is never read
     again, even when it is delivered a second time.
     """
-    stream = spark.readStream.format(format).schema(schema).load(path)
+    stream = (
+        spark.readStream.format(format).schema(schema).option("maxFilesPerTrigger", max_files_per_batch).load(path)
+    )
     run_available(_with_file_lineage(stream), target, checkpoint)
 
 
@@ -120,5 +132,7 @@ def ingest_table_stream(spark: SparkSession, source: str, target: str, checkpoin
         stream = spark.readStream.table(source)
     else:
         schema = spark.read.format(format).load(source).schema
-        stream = spark.readStream.format(format).schema(schema).load(source)
+        stream = (
+            spark.readStream.format(format).schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).load(source)
+        )
     run_available(stream.withColumn("_ingestion_time", F.current_timestamp()), target, checkpoint)
