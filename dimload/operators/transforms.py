@@ -80,6 +80,7 @@ class Check:
 
     @property
     def output(self) -> str:
+        """Column that receives the converted value."""
         return self.target or self.column
 
 

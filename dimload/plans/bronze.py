@@ -48,10 +48,12 @@ def ingest_orders_evolving(spark: SparkSession, landing: str, table: BronzeTable
 
 
 def order_events(spark: SparkSession, table: BronzeTable) -> DataFrame:
+    """Rows of the fixed-schema order-event bronze table."""
     return read_bronze(spark, table.path, ORDER_EVENT_COLUMNS)
 
 
 def evolving_order_events(spark: SparkSession, table: BronzeTable) -> DataFrame:
+    """Rows of the evolving order-event bronze table; fields no file had yet are NULL."""
     return read_bronze(spark, table.path, EVOLVING_COLUMNS)
 
 

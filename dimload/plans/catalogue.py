@@ -33,10 +33,13 @@ Validation = namedtuple("Validation", ["rows_with_issues", "summary"])
 
 
 def audit_mapping_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocking issues of every mapping: missing parts and implausible types for the column name."""
     return read_input(spark, folder, "column_mappings").select("mapping_id", issues().alias("issues"))
 
 
 def audit_mapping_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Review warnings of every mapping: complex rules, database-only functions, awkward target names,
+    derived columns without a rule."""
     return read_input(spark, folder, "column_mappings").select("mapping_id", warnings().alias("warnings"))
 
 
@@ -47,10 +50,12 @@ def audit_column_mappings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_mapping_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the catalogue audit: mappings with findings, issues, warnings and reviews needed."""
     return audit_summary(audit_mappings(read_input(spark, folder, "column_mappings")))
 
 
 def trace_column_lineage(spark: SparkSession, folder: str, max_depth: int = 10) -> DataFrame:
+    """Every mapped column traced upstream to its origin along every branch, with the rules met."""
     return trace_lineage(read_input(spark, folder, "column_mappings"), max_depth)
 
 

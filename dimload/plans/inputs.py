@@ -49,4 +49,5 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def run_time(at: _dt.datetime | None) -> _dt.datetime:
+    """The given run time, or the default one."""
     return DEFAULT_RUN_TIME if at is None else at

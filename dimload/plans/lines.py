@@ -37,6 +37,7 @@ def route_sales_lines(sales: DataFrame) -> DataFrame:
 
 
 def conditional_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sales line with the name of the output it is routed to."""
     return route_sales_lines(read_input(spark, folder, "sales_feed"))
 
 

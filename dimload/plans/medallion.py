@@ -117,10 +117,12 @@ def silver_mapped_table(spark: SparkSession, folder: str, at: _dt.datetime | Non
 
 
 def gold_dimension_table(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
+    """Publish the customer extracts as the gold customer dimension, valid from the run time."""
     return publish_gold(read_input(spark, folder, "customer_batches"), "gold_dim_customer", run_time(at))
 
 
 def gold_fact_table(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
+    """Publish the passing ODS sales rows as the gold sales fact, stamped with load day and time."""
     return publish_gold(ods_sales_rows(read_input(spark, folder, "sales_feed")), "gold_fact_sales", run_time(at))
 
 
@@ -148,6 +150,7 @@ def check_expectations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles of the integer columns of the source tables, one pass per table."""
     parts = [profile_columns(read_input(spark, folder, t), [c], t) for t, c in PROFILED_COLUMNS]
     out = parts[0]
     for p in parts[1:]:
@@ -156,6 +159,7 @@ def profile_columns_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def medallion_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one medallion table."""
     return new_folder(spark, "medallion", name)
 
 

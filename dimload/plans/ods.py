@@ -133,6 +133,7 @@ def ods_employee_rows(staged_employees: DataFrame, geography: DataFrame) -> Data
 
 
 def employee_reject_rows(staged_employees: DataFrame, geography: DataFrame, at: _dt.datetime) -> DataFrame:
+    """One reject record per failing employee row, for its first failed check."""
     return reject_records(tag_employees(staged_employees, geography), EMPLOYEE_PACKAGE, EMPLOYEE_TASK, at)
 
 

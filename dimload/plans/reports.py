@@ -39,6 +39,7 @@ def revenue_by_continent_year_rows(sales: DataFrame, geography: DataFrame) -> Da
 
 
 def revenue_by_continent_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid revenue and orders per customer continent and order year."""
     sales = read_input(spark, folder, "sales_feed", parse_heavy=True)
     return revenue_by_continent_year_rows(sales, read_input(spark, folder, "geography_feed"))
 
@@ -54,6 +55,7 @@ def revenue_by_customer_rows(sales: DataFrame) -> DataFrame:
 
 
 def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and first and last order day per customer account."""
     return revenue_by_customer_rows(read_input(spark, folder, "sales_feed", parse_heavy=True))
 
 

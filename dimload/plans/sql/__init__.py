@@ -42,4 +42,5 @@ def reference_sql(name: str) -> str:
 
 
 def statements() -> list[str]:
+    """Names of the complete statements in this folder."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))

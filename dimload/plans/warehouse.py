@@ -99,14 +99,17 @@ def dim_customer_scd1(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_employee_scd0(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the type 0 employee dimension: each employee as first seen, never updated."""
     return reload_table(employee_dimension(read_input(spark, folder, "employee_batches"), 0), "dim_employee")
 
 
 def dim_employee_scd1(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the type 1 employee dimension: each employee as last seen, keys kept."""
     return reload_table(employee_dimension(read_input(spark, folder, "employee_batches"), 1), "dim_employee")
 
 
 def dim_employee_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the type 2 employee dimension: every version with its validity dates."""
     return reload_table(employee_dimension(read_input(spark, folder, "employee_batches"), 2), "dim_employee_scd2")
 
 

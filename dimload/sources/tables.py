@@ -24,6 +24,7 @@ def _quote(name: str) -> str:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether catalog table ``name`` exists."""
     return spark.catalog.tableExists(name)
 
 
