@@ -2,7 +2,8 @@
 text widths, conditional splits, distinct rows, unions and sorts.
 
 Operators with two outputs (good and rejected, matched and not) return one *tagged* DataFrame; the
-outputs are filters of it. Persist the tagged frame when both outputs are written.
+outputs are filters of it. To write both, write the tagged frame once split by outcome
+(:func:`dimload.sources.tables.write_outcomes`) rather than scanning the input twice.
 """
 
 from __future__ import annotations
@@ -68,8 +69,9 @@ def convert_types(df: DataFrame, types: Mapping[str, T.DataType | str], on_error
 class Check:
     """One ordered conversion of :func:`convert_or_reject`.
 
-    ``converted`` is the typed value (NULL when it fails), written to ``target``; ``source`` is the raw
-    column whose non-NULL value must convert; the reject message is ``'The value ' + shown + suffix``.
+    ``column`` is the raw column whose non-NULL value must convert; ``converted`` is the typed value
+    (NULL when it fails), written to ``target`` (default ``column``); the reject message is
+    ``'The value ' + shown + suffix``, ``shown`` defaulting to the raw value.
     """
 
     column: str
