@@ -82,7 +82,8 @@ def read_workbooks(
 ) -> DataFrame:
     """Rows of one sheet of every workbook under ``path``; row 1 is the header, every cell is text.
 
-    Workbooks are decoded on executors (one task per file) from the ``binaryFile`` source. Columns
+    Workbooks are decoded on executors from the ``binaryFile`` source, one file at a time, and their
+    rows are handed back per file, so a task holds one decoded workbook at most. Columns
     bind by header name; a workbook whose sheet lacks one of ``columns`` fails the job. Empty cells are
     NULL. Adds ``_source_file`` (base name), ``_sheet_name`` and ``_extraction_time`` (``at``, default now),
     and ``_source_path`` / ``_row_no`` for lineage.
@@ -94,8 +95,8 @@ def read_workbooks(
         from dimload.sources.workbooks import sheet_rows
 
         for pdf in batches:
-            out = []
             for p, content in zip(pdf["path"], pdf["content"]):
+                out = []
                 header: list | None = None
                 for row_no, cells in sheet_rows(p, bytes(content), sheet):
                     if header is None:
@@ -106,7 +107,7 @@ def read_workbooks(
                         index = [header.index(c) for c in cols]
                         continue
                     out.append([cells[i] if i < len(cells) else None for i in index] + [p, sheet, row_no])
-            yield pd.DataFrame(out, columns=out_schema.fieldNames())
+                yield pd.DataFrame(out, columns=out_schema.fieldNames())
 
     files = (
         spark.read.format("binaryFile")

@@ -174,3 +174,26 @@ def test_type_names():
     assert spark_type("ui1").simpleString() == "smallint"
     assert spark_type("Integer").simpleString() == "int"
     assert spark_type(None).simpleString() == "string"
+
+
+def test_mapping_file_header_is_checked_and_quotes_round_trip(spark):
+    from dimload.plans.catalogue import MAPPING_SCHEMA, read_mapping_file, validate_mappings
+
+    folder = _folder()
+    header = ",".join(MAPPING_SCHEMA.fieldNames())
+    # Made-up mapping rows: one with a quoted rule holding a comma and a newline, one with empty fields.
+    _write(
+        f"{folder}/m.csv",
+        (header + '\n1,src,,Amount,tgt,select,Integer,"CASE WHEN a, b\nTHEN 1 END",,,true\n2,,,,,,,,,,false\n').encode(),
+    )
+    rows = {r.mapping_id: r for r in read_mapping_file(spark, folder).collect()}
+    assert rows[1].transformation_rule == "CASE WHEN a, b\nTHEN 1 END"
+    result = validate_mappings(read_mapping_file(spark, folder))
+    got = {r.mapping_id: (r.issues, r.warnings, r.requires_review) for r in result.rows_with_issues.collect()}
+    assert got[1] == (["amount_type"], ["complex_rule", "reserved_name"], True)
+    assert got[2][0] == ["no_source", "no_source_column", "no_target_table", "no_target_column", "no_data_type"]
+    assert tuple(result.summary.first()) == (2, 2, 2, 6, 2, 2)
+    missing = _folder()
+    _write(f"{missing}/m.csv", (",".join(MAPPING_SCHEMA.fieldNames()[:-1]) + "\n1,a,b,c,d,e,f,g,h,i\n").encode())
+    with pytest.raises(Exception):
+        read_mapping_file(spark, missing).collect()
