@@ -54,3 +54,36 @@ def enforce_widths_redirect(spark: SparkSession, folder: str) -> DataFrame:
     fit); rows are redirected, never truncated."""
     rows = staged_employee_sheet(read_input(spark, folder, "employee_sheet")).select(*EMPLOYEE_SHEET_COLUMNS)
     return enforce_widths(rows, SHEET_WIDTHS, "redirect")
+
+
+def late_lines_by_shop_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monitoring of the sales feed: per sending shop (``sNN`` in the file name) and file month, the
+    lines received, the lines routed as corrections, and the late lines (a valid order date more than
+    two days before the file's date), with the late share of the non-correction lines.
+
+    The routing is the conditional split of the staging layer; the counts are one aggregation.
+    """
+    routed = route_sales_lines(read_input(spark, folder, "sales_feed"))
+    shop = F.regexp_extract("file_name", r"_(s[0-9]+)_", 1)
+    month = F.date_trunc("month", file_date("file_name")).cast("date")
+    counts = routed.groupBy(shop.alias("shop"), month.alias("file_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("output_name") == "correction").alias("correction_lines"),
+        F.count_if(F.col("output_name") == "late").alias("late_lines"),
+    )
+    share = F.when(
+        F.col("lines") > F.col("correction_lines"),
+        F.col("late_lines") / (F.col("lines") - F.col("correction_lines")),
+    )
+    return counts.withColumn("late_share", share.cast("double"))
+
+
+def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales files delivered more than once: per file, the distinct lines and the extra copies
+    received (every line of a re-delivered file arrives again, unchanged)."""
+    lines = read_input(spark, folder, "sales_feed")
+    per_line = lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    per_file = per_line.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("distinct_lines"), (F.sum("_copies") - F.count(F.lit(1))).alias("extra_copies")
+    )
+    return per_file.filter(F.col("extra_copies") > 0)

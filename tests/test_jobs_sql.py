@@ -31,6 +31,8 @@ UNORDERED = [
     ("silver_sales", medallion.silver_mapped_table),
     ("column_lineage", catalogue.trace_column_lineage),
     ("warehouse_counts", warehouse.load_warehouse),
+    ("late_lines_by_shop_month", lines.late_lines_by_shop_month),
+    ("repeated_deliveries", lines.repeated_deliveries),
 ]
 ORDERED = [
     ("sales_lines_in_file_order", lines.sales_lines_in_file_order),
