@@ -90,11 +90,13 @@ def warnings() -> Column:
     return _findings(pairs)
 
 
-def audit_mappings(mappings: DataFrame) -> DataFrame:
+def audit_mappings(mappings: DataFrame, issues_only: bool = False) -> DataFrame:
     """Every mapping row with ``issues``, ``warnings`` and ``requires_review`` (an issue, or more than
-    two warnings). No row is dropped."""
+    two warnings). No row is dropped unless ``issues_only``, which keeps the rows with an issue, as a
+    validation report lists them."""
     out = mappings.withColumns({"issues": issues(), "warnings": warnings()})
-    return out.withColumn("requires_review", (F.size("issues") > 0) | (F.size("warnings") > 2))
+    out = out.withColumn("requires_review", (F.size("issues") > 0) | (F.size("warnings") > 2))
+    return out.filter(F.size("issues") > 0) if issues_only else out
 
 
 def audit_summary(audited: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def trace_lineage(mappings: DataFrame, max_depth: int = 10) -> DataFrame:
     the non-empty rules from end to start joined by ``' | '`` (NULL if none), and ``is_derived`` (any).
 
     Each step is one join of the open paths with the upstream edges; the open paths are checkpointed
-    between steps so the plan stays one step deep.
+    between steps so the plan stays one step deep, and the walk stops as soon as no path is open.
     """
     spark = mappings.sparkSession
     ensure_checkpoint_dir(spark)
@@ -165,6 +167,8 @@ def trace_lineage(mappings: DataFrame, max_depth: int = 10) -> DataFrame:
         )
         done += [ended, looped]
         frontier = nxt.checkpoint()
+        if frontier.isEmpty():
+            break
     paths = done[0]
     for d in done[1:]:
         paths = paths.unionByName(d)

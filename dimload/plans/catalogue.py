@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import namedtuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimload.operators.mappings import audit_mappings, audit_summary, issues, trace_lineage, warnings
@@ -69,9 +68,8 @@ def read_mapping_file(spark: SparkSession, path: str) -> DataFrame:
 
 def validate_mappings(mappings: DataFrame) -> Validation:
     """Rows with at least one issue (with their warnings and review flag) and the audit counts."""
-    audited = audit_mappings(mappings)
-    rows = audited.filter(F.size("issues") > 0).select("mapping_id", "issues", "warnings", "requires_review")
-    return Validation(rows, audit_summary(audited))
+    rows = audit_mappings(mappings, issues_only=True).select("mapping_id", "issues", "warnings", "requires_review")
+    return Validation(rows, audit_summary(audit_mappings(mappings)))
 
 
 def validate_mapping_file(spark: SparkSession, path: str) -> DataFrame:

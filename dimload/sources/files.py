@@ -290,3 +290,13 @@ def export_delimited(df: DataFrame, path: str, sep: str = "|", encoding: str = "
 def export_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as UTF-8 JSON records, one object per line (NULL fields are omitted)."""
     df.write.mode("errorifexists").json(path)
+
+
+def export_files(df: DataFrame, path: str, format: str = "delimited", sep: str = "|") -> None:
+    """Export ``df`` as ``"delimited"`` text (header, ``sep``, no text qualifier) or ``"json"`` records."""
+    if format == "delimited":
+        export_delimited(df, path, sep)
+    elif format == "json":
+        export_json(df, path)
+    else:
+        raise ValueError("format must be 'delimited' or 'json'")
