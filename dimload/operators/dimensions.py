@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimload.functions import fail_if
+from dimload.session import ensure_checkpoint_dir
 
 KEY_BUCKETS = 1024
 COPY_CHUNK = 100_000
@@ -72,7 +73,10 @@ def number_rows(
         base = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     else:
         base = df.withColumn("_n", F.lit(1).cast("bigint"))
-    base = base.withColumn("_b", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
+    # The rows are read twice (bucket sizes, then ranks within buckets); materialising them once
+    # keeps whatever produced them from running twice and cuts the lineage for retries.
+    ensure_checkpoint_dir(df.sparkSession)
+    base = base.withColumn("_b", F.pmod(F.xxhash64(*cols), F.lit(buckets))).checkpoint()
     sizes = base.groupBy(*lead, "_b").agg(F.sum("_n").alias("_bn"))
     before = Window.orderBy(*lead, "_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
