@@ -7,9 +7,7 @@ reads no file or row twice and skips none.
 
 from __future__ import annotations
 
-import datetime as _dt
 import json
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +47,7 @@ def ingest_file_stream(
     checkpoint: str,
     format: str = "json",
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
+    options: dict | None = None,
 ) -> None:
     """Append each new file under ``path`` (a folder or glob) to the bronze table at ``target``.
 
@@ -57,7 +56,8 @@ def ingest_file_stream(
     again, even when it is delivered a second time.
     """
     stream = (
-        spark.readStream.format(format).schema(schema).option("maxFilesPerTrigger", max_files_per_batch).load(path)
+        spark.readStream.format(format).schema(schema).options(**(options or {}))
+        .option("maxFilesPerTrigger", max_files_per_batch).load(path)
     )
     run_available(_with_file_lineage(stream), target, checkpoint)
 
@@ -67,9 +67,18 @@ def _widen(t: T.DataType) -> T.DataType:
     return T.DoubleType() if isinstance(t, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType)) else t
 
 
-def merge_schema(saved: T.StructType | None, found: T.StructType, corrupt_column: str = "_corrupt_record") -> T.StructType:
-    """Saved columns keep their place and type; columns seen for the first time are added at the end."""
+def merge_schema(
+    saved: T.StructType | None, found: T.StructType, corrupt_column: str = "_corrupt_record", positional: bool = False
+) -> T.StructType:
+    """Saved columns keep their place and type; columns seen for the first time are added at the end.
+
+    ``positional`` formats (delimited text binds columns by position) accept new columns only after
+    the saved ones, in the same order; anything else fails rather than shifting values."""
     fields = list(saved.fields) if saved else []
+    if positional and fields and found.fields:
+        names = [f.name for f in found.fields]
+        if names[: len(fields)] != [f.name for f in fields]:
+            raise ValueError(f"columns {names} do not extend the saved columns {[f.name for f in fields]}")
     known = {f.name for f in fields}
     for f in found.fields:
         if f.name != corrupt_column and f.name not in known:
@@ -86,7 +95,8 @@ def _saved_state(spark: SparkSession, state: str) -> tuple[T.StructType | None,
 
 
 def ingest_evolving(
-    spark: SparkSession, path: str, target: str, checkpoint: str, state: str, format: str = "json"
+    spark: SparkSession, path: str, target: str, checkpoint: str, state: str, format: str = "json",
+    options: dict | None = None,
 ) -> T.StructType:
     """One run of an evolving bronze ingestion.
 
@@ -94,13 +104,28 @@ def ingest_evolving(
     time to the saved schema (kept as JSON records under ``state``), and restarts the file stream on
     the same checkpoint with the widened schema. Bronze files written before a field existed read it
     as NULL (read ``target`` with ``mergeSchema``). Returns the schema used.
+
+    JSON and Parquet bind fields by name. Delimited text (``format="csv"``, header line, types
+    inferred) binds by position, so a new column is only accepted at the end. The files to infer from
+    are those modified after the newest file the previous run saw; a file that lands while a run is
+    under way is inferred by the next run.
     """
-    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone", "UTC"))
-    started = _dt.datetime.now(zone).strftime("%Y-%m-%dT%H:%M:%S")
-    saved, last_started = _saved_state(spark, state)
-    reader = spark.read.format(format)
-    if last_started:
-        reader = reader.option("modifiedAfter", last_started)
+    options = dict(options or {})
+    if format == "csv":
+        options = {"header": "true", "inferSchema": "true", **options}
+    saved, last_mark = _saved_state(spark, state)
+    try:
+        # High-water mark of the files present now: the next run infers only files modified after it.
+        listing = spark.read.format("binaryFile").load(path).select("modificationTime")
+        mark = listing.agg(F.date_format(F.max("modificationTime"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).first()[0]
+    except Exception as exc:
+        # Nothing has landed yet.
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return saved or T.StructType([])
+    reader = spark.read.format(format).options(**options)
+    if last_mark:
+        reader = reader.option("modifiedAfter", last_mark)
     try:
         found = reader.load(path).schema
     except Exception as exc:
@@ -108,11 +133,12 @@ def ingest_evolving(
         if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
             raise
         found = T.StructType([])
-    schema = merge_schema(saved, found)
+    schema = merge_schema(saved, found, positional=format == "csv")
     if not schema.fields:
         return schema
-    ingest_file_stream(spark, path, schema, target, checkpoint, format)
-    spark.createDataFrame([(json.dumps(schema.jsonValue()), started, started)], "schema string, started string, run string").write.mode(
+    stream_options = {k: v for k, v in options.items() if k != "inferSchema"}
+    ingest_file_stream(spark, path, schema, target, checkpoint, format, options=stream_options)
+    spark.createDataFrame([(json.dumps(schema.jsonValue()), mark, mark)], "schema string, started string, run string").write.mode(
         "append"
     ).json(state)
     return schema

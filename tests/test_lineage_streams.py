@@ -131,3 +131,20 @@ def test_table_stream_takes_appended_rows_once(spark):
     ingest_table_stream(spark, src, out, chk)
     ingest_table_stream(spark, src, out, chk)
     assert sorted(r.id for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_evolving_csv_accepts_columns_only_at_the_end(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="dimload-evolve-csv-")
+    land, out, chk, state = f"{root}/land", f"{root}/out", f"{root}/chk", f"{root}/state"
+    _write(f"{land}/d1/a.csv", "id,v\n1,x\n")
+    ingest_evolving(spark, f"{land}/*/*.csv", out, chk, state, format="csv")
+    _write(f"{land}/d2/b.csv", "id,v,w\n2,y,3.5\n")
+    schema = ingest_evolving(spark, f"{land}/*/*.csv", out, chk, state, format="csv")
+    assert schema.fieldNames() == ["id", "v", "w"]
+    rows = read_bronze(spark, out, [("id", "double"), ("v", "string"), ("w", "double")]).collect()
+    assert sorted(tuple(r) for r in rows) == [(1.0, "x", None), (2.0, "y", 3.5)]
+    _write(f"{land}/d3/c.csv", "v,id\nz,3\n")
+    with pytest.raises(ValueError):
+        ingest_evolving(spark, f"{land}/*/*.csv", out, chk, state, format="csv")
