@@ -172,9 +172,9 @@ def load_medallion(spark: SparkSession, folder: str, at: _dt.datetime | None = N
     """Bronze -> silver -> gold -> metrics in one run.
 
     The sales lines are followed as a table stream into bronze; bronze is projected into silver through
-    the silver_sales mappings with expectation counts; silver becomes the gold sales fact and the
-    customer extracts the gold customer dimension; the metrics of the four tables are written last and
-    returned.
+    the silver_sales mappings with expectation counts (rows are kept, violations only counted); every
+    silver row becomes the gold sales fact and the customer extracts the gold customer dimension; the
+    metrics of the four tables are written last and returned.
     """
     from dimload.plans.bronze import BronzeTable
     from dimload.streaming import ingest_table_stream
@@ -185,7 +185,7 @@ def load_medallion(spark: SparkSession, folder: str, at: _dt.datetime | None = N
     bronze_rows = spark.read.parquet(table.path)
     mappings = mapping_table(spark, "bronze_sales", "silver_sales", SILVER_SALES_MAPPINGS)
     silver = publish_silver(bronze_rows, mappings, "silver_sales", at)
-    gold_fact = publish_gold(silver.drop("_processed_time"), "gold_fact_sales", at)
+    gold_fact = publish_gold(silver.drop("_processed_time"), "gold_sales", at)
     gold_dim = publish_gold(read_input(spark, folder, "customer_batches"), "gold_dim_customer", at)
-    tables = {"bronze_sales": bronze_rows, "silver_sales": silver, "gold_fact_sales": gold_fact, "gold_dim_customer": gold_dim}
+    tables = {"bronze_sales": bronze_rows, "silver_sales": silver, "gold_sales": gold_fact, "gold_dim_customer": gold_dim}
     return reload_table(table_metrics(tables, at), "medallion_metrics")

@@ -38,3 +38,14 @@ def test_silver_expectations_are_logged(spark, duck):
     amounts = silver.filter(F.col("sub_total").isNotNull()).count()
     assert logged["order_date_is_timestamp"] == (dates, total - dates)
     assert logged["sub_total_is_numeric"] == (amounts, total - amounts)
+
+
+def test_medallion_run_counts_every_layer(spark, duck):
+    metrics = {r.table_name: r for r in medallion.load_medallion(spark, data_dir()).collect()}
+    sales = duck.execute("SELECT count(*) FROM sales_feed").fetchone()[0]
+    customers = duck.execute("SELECT count(*) FROM customer_batches").fetchone()[0]
+    assert metrics["bronze_sales"].row_count == sales
+    assert metrics["silver_sales"].row_count == sales
+    assert metrics["gold_sales"].row_count == sales
+    assert metrics["gold_dim_customer"].row_count == customers
+    assert metrics["gold_dim_customer"].distinct_count == customers
