@@ -208,3 +208,16 @@ def test_daily_run_equals_replay_of_all_extracts(spark):
     assert _rows(customers, customers.columns) == _rows(full_c.select(customers.columns), customers.columns)
     assert _rows(employees, employees.columns) == _rows(full_e.select(employees.columns), employees.columns)
     assert counts["fact_sales"] == spark.table("fact_sales").count()
+
+
+def test_repeating_the_last_extract_changes_nothing(spark):
+    from dimload.plans import warehouse
+
+    batches = read_input(spark, data_dir("sf0.001"), "employee_batches")
+    last_day = batches.agg(F.max("batch_date")).first()[0]
+    last = batches.filter(F.col("batch_date") == F.lit(last_day))
+    for scd_type in (1, 2):
+        dim = warehouse.employee_dimension(batches, scd_type)
+        dim = spark.createDataFrame(dim.collect(), dim.schema)
+        again = warehouse.apply_extract(dim, last, KEY, EMPLOYEE_ATTRS, "EmployeeKey", scd_type, as_of=last_day)
+        assert _rows(again, dim.columns) == _rows(dim, dim.columns)
