@@ -197,3 +197,22 @@ def test_mapping_file_header_is_checked_and_quotes_round_trip(spark):
     _write(f"{missing}/m.csv", (",".join(MAPPING_SCHEMA.fieldNames()[:-1]) + "\n1,a,b,c,d,e,f,g,h,i\n").encode())
     with pytest.raises(Exception):
         read_mapping_file(spark, missing).collect()
+
+
+def test_failed_staging_load_keeps_the_previous_table(spark):
+    from dimload.plans.inputs import SALES_COLUMNS
+    from dimload.plans.staging import stage_sales_files
+
+    header = ";".join(SALES_COLUMNS)
+    good = _folder()
+    # Made-up sales lines: one well-formed file, then a folder with an over-wide field and one with a short line.
+    _write(f"{good}/sales_s01_20210101.csv", (header + "\r\n" + ";".join(["x"] * 16) + "\r\n").encode("cp1252"))
+    assert stage_sales_files(spark, good).count() == 1
+    wide = _folder()
+    _write(f"{wide}/sales_s01_20210102.csv", (header + "\r\n" + ";".join(["y" * 51] + ["y"] * 15) + "\r\n").encode("cp1252"))
+    short = _folder()
+    _write(f"{short}/sales_s01_20210103.csv", (header + "\r\n" + ";".join(["z"] * 15) + "\r\n").encode("cp1252"))
+    for bad in (wide, short):
+        with pytest.raises(Exception):
+            stage_sales_files(spark, bad)
+        assert [r.OrderNumber for r in spark.table("sta_sales").collect()] == ["x"]
