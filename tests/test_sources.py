@@ -216,3 +216,17 @@ def test_failed_staging_load_keeps_the_previous_table(spark):
         with pytest.raises(Exception):
             stage_sales_files(spark, bad)
         assert [r.OrderNumber for r in spark.table("sta_sales").collect()] == ["x"]
+
+
+def test_read_table_and_read_files(spark):
+    from dimload.sources.files import read_files, read_table
+
+    folder = _folder()
+    spark.range(4).selectExpr("id", "id * 2 AS twice", "'x' AS s").write.parquet(f"{folder}/t.parquet")
+    reload_table(spark.read.parquet(f"{folder}/t.parquet"), "t_source")
+    by_name = read_table(spark, "t_source", ["id", "twice"])
+    by_path = read_table(spark, f"{folder}/t.parquet", ["id", "twice"])
+    assert by_name.columns == ["id", "twice"] and sorted(by_name.collect()) == sorted(by_path.collect())
+    _write(f"{folder}/g.txt", b"A|B\nx|\n")
+    assert [tuple(r) for r in read_files(spark, f"{folder}/g.txt", columns=["A", "B"]).collect()] == [("x", "")]
+    assert read_files(spark, f"{folder}/t.parquet").count() == 4
