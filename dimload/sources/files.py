@@ -123,6 +123,18 @@ def read_workbooks(
     )
 
 
+# JDBC URL prefixes of the database servers that warehouse connections name.
+JDBC_PREFIXES = {"sqlserver": "jdbc:sqlserver://", "postgresql": "jdbc:postgresql://", "mysql": "jdbc:mysql://"}
+
+
+def jdbc_url(server: str, database: str, kind: str = "sqlserver") -> str:
+    """JDBC URL for a connection given as a server and a database name."""
+    prefix = JDBC_PREFIXES[kind]
+    if kind == "sqlserver":
+        return f"{prefix}{server};databaseName={database}"
+    return f"{prefix}{server}/{database}"
+
+
 def read_table(
     spark: SparkSession,
     source: str,

@@ -230,3 +230,10 @@ def test_read_table_and_read_files(spark):
     _write(f"{folder}/g.txt", b"A|B\nx|\n")
     assert [tuple(r) for r in read_files(spark, f"{folder}/g.txt", columns=["A", "B"]).collect()] == [("x", "")]
     assert read_files(spark, f"{folder}/t.parquet").count() == 4
+
+
+def test_jdbc_url():
+    from dimload.sources.files import jdbc_url
+
+    assert jdbc_url("db01", "STA") == "jdbc:sqlserver://db01;databaseName=STA"
+    assert jdbc_url("db01:5432", "ods", "postgresql") == "jdbc:postgresql://db01:5432/ods"
