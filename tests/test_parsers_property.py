@@ -1,4 +1,5 @@
-"""Parsers against plain-Python definitions on generated text, many values per Spark job."""
+"""Parsers against plain-Python definitions on generated text, and row numbering on generated rows;
+many values per Spark job."""
 
 from __future__ import annotations
 
@@ -75,3 +76,19 @@ def test_salaries_match_definition(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(parse_int(strip_currency("s"))).collect()]
     assert got == [integer(v) for v in values]
+
+
+KEYS = st.lists(st.tuples(st.sampled_from(["a", "b", "c", None, "é"]), st.integers(0, 3)), min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(KEYS, st.integers(1, 7))
+def test_row_numbers_cover_one_to_n_whatever_the_partitioning(spark, rows, parts):
+    from dimload.operators.dimensions import number_rows
+
+    df = spark.createDataFrame(rows, "k string, v int")
+    a = number_rows(df, "n", start=10, copies=True).collect()
+    b = number_rows(df.repartition(parts), "n", start=10, copies=True).collect()
+    assert sorted(r.n for r in a) == list(range(11, 11 + len(rows)))
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+    assert sorted((r.k, r.v) for r in a if r.k is not None) == sorted((k, v) for k, v in rows if k is not None)
