@@ -19,14 +19,16 @@ from dimload.plans.ods import ods_customer_rows, ods_sales_rows, technical_rejec
 MONEY = "decimal(20,4)"
 
 
-def revenue_by_continent_year_rows(sales: DataFrame, geography: DataFrame) -> DataFrame:
+def revenue_by_continent_year_rows(sales: DataFrame, geography: DataFrame, customer_lines: DataFrame | None = None) -> DataFrame:
     """Valid orders and revenue per customer continent and order year.
 
     An account's continent is the least of its customer rows (NULL account matches the NULL account's
-    rows). Fails if the customer load fails (unknown country, over-long value).
+    rows). Fails if the customer load fails (unknown country, over-long value). ``customer_lines`` is the
+    same sales input read for the customer side when it should be read differently (default ``sales``).
     """
     orders = ods_sales_rows(sales)
-    continent = ods_customer_rows(sales, geography).groupBy("CustomerAccountNumber").agg(
+    customers = ods_customer_rows(sales if customer_lines is None else customer_lines, geography)
+    continent = customers.groupBy("CustomerAccountNumber").agg(
         F.min("Continent").alias("Continent")
     ).withColumnRenamed("CustomerAccountNumber", "_acct")
     per_account = orders.groupBy("CustomerAccountNumber", F.year("OrderDate").alias("order_year")).agg(
@@ -41,7 +43,8 @@ def revenue_by_continent_year_rows(sales: DataFrame, geography: DataFrame) -> Da
 def revenue_by_continent_year(spark: SparkSession, folder: str) -> DataFrame:
     """Valid revenue and orders per customer continent and order year."""
     sales = read_input(spark, folder, "sales_feed", parse_heavy=True)
-    return revenue_by_continent_year_rows(sales, read_input(spark, folder, "geography_feed"))
+    lines = read_input(spark, folder, "sales_feed")
+    return revenue_by_continent_year_rows(sales, read_input(spark, folder, "geography_feed"), lines)
 
 
 def revenue_by_customer_rows(sales: DataFrame) -> DataFrame:
