@@ -239,24 +239,27 @@ def count_rows_by_extension(
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
         .select(F.col("path"), format_of(F.col("path")).alias("format"))
     )
-    by_format: dict[str, list[str]] = {}
-    for row in listing.collect():  # one entry per file: the file listing every read starts from
-        by_format.setdefault(row.format, []).append(row.path)
+    ext = F.regexp_extract(F.regexp_extract(F.col("path"), r"([^/]*)$", 1), r"\.([^.]+)$", 1)
+    # One row per format and extension as written (a handful), so each format is read as one folder
+    # scan filtered by a glob, not as a list of file paths the Spark driver would check one by one.
+    kinds = listing.select("format", ext.alias("ext")).distinct().collect()
+    by_format: dict[str, set[str]] = {}
+    for row in kinds:
+        by_format.setdefault(row.format, set()).add(row.ext)
     _allow_charset(spark, encoding)
     counts = []
     meta = F.col("_metadata.file_path")
-    for fmt, paths in by_format.items():
-        if fmt == "workbook":
-            rows = read_workbooks(spark, paths, sheet, [], glob="*").select(F.col("_source_path").alias("p"))
-        elif fmt == "parquet":
-            rows = spark.read.parquet(*paths).select(meta.alias("p"))
-        else:
-            sep = csv_sep if fmt == "csv" else delimited_sep
-            rows = (
-                spark.read.option("header", True).option("sep", sep).option("quote", "")
-                .option("encoding", encoding).option("mode", "FAILFAST").csv(paths).select(meta.alias("p"))
-            )
-        counts.append(rows.groupBy("p").agg(F.count(F.lit(1)).alias("row_count")))
+    for fmt, exts in by_format.items():
+        named = sorted(e for e in exts if e)
+        sources: list[tuple[str, str | None]] = []
+        if named:
+            sources.append((folder, "*." + (named[0] if len(named) == 1 else "{" + ",".join(named) + "}")))
+        if "" in exts:
+            # Files without an extension cannot be selected by a glob; they are read by name.
+            bare = listing.filter((F.col("format") == fmt) & (ext == "")).select("path").collect()
+            sources += [(r.path, None) for r in bare]
+        for src, glob in sources:
+            counts.append(_rows_per_file(spark, src, glob, fmt, sheet, csv_sep, delimited_sep, encoding, meta))
     found = counts[0]
     for c in counts[1:]:
         found = found.unionByName(c)
@@ -270,6 +273,24 @@ def count_rows_by_extension(
     )
 
 
+def _rows_per_file(spark, src, glob, fmt, sheet, csv_sep, delimited_sep, encoding, meta) -> DataFrame:
+    if fmt == "workbook":
+        rows = read_workbooks(spark, src, sheet, [], glob=glob or "*").select(F.col("_source_path").alias("p"))
+    else:
+        reader = spark.read.option("recursiveFileLookup", "true")
+        if glob:
+            reader = reader.option("pathGlobFilter", glob)
+        if fmt == "parquet":
+            rows = reader.parquet(src).select(meta.alias("p"))
+        else:
+            sep = csv_sep if fmt == "csv" else delimited_sep
+            rows = (
+                reader.option("header", True).option("sep", sep).option("quote", "").option("encoding", encoding)
+                .option("mode", "FAILFAST").csv(src).select(meta.alias("p"))
+            )
+    return rows.groupBy("p").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def check_no_separators(df: DataFrame, sep: str) -> None:
     """Fail (before anything is written) if a value holds ``sep``, CR or LF."""
     bad = None
