@@ -221,3 +221,22 @@ def test_repeating_the_last_extract_changes_nothing(spark):
         dim = spark.createDataFrame(dim.collect(), dim.schema)
         again = warehouse.apply_extract(dim, last, KEY, EMPLOYEE_ATTRS, "EmployeeKey", scd_type, as_of=last_day)
         assert _rows(again, dim.columns) == _rows(dim, dim.columns)
+
+
+def test_fact_keys_point_at_the_right_members(spark):
+    from dimload.plans import warehouse
+
+    folder = data_dir("sf0.001")
+    facts = warehouse.load_fact_sales(spark, folder).collect()
+    customers = {r.CustomerAccountNumber: r.CustomerKey for r in spark.table("dim_customer").collect()}
+    versions = spark.table("dim_employee_scd2").collect()
+    for f in facts:
+        assert f.CustomerKey == customers.get(f.CustomerAccountNumber, -1)
+        day = f.OrderDate.date() if f.OrderDate else None
+        match = [
+            v for v in versions
+            if day and v.EmployeeID == f.EmployeeIdentifier and v.StartDate <= day and (v.EndDate is None or day <= v.EndDate)
+        ]
+        assert len(match) <= 1
+        assert f.EmployeeKey == (match[0].EmployeeKey if match else -1)
+        assert f.EmployeeVersionStart == (match[0].StartDate if match else None)
