@@ -156,3 +156,14 @@ def test_changed_rows_null_equal_to_null(spark):
     prev = spark.createDataFrame([("E1", None), ("E2", "a")], "k string, v string")
     cur = spark.createDataFrame([("E1", None), ("E2", "b"), ("E3", "c")], "k string, v string")
     assert [tuple(r) for r in changed_rows(cur, prev, ["k"], ["v"]).collect()] == [("E2", "b")]
+
+
+def test_stage_as_text_and_derive_columns(spark):
+    from dimload.operators.transforms import derive_columns, stage_as_text
+
+    df = spark.createDataFrame([(1, dt.date(2021, 3, 5), None)], "n int, d date, s string")
+    text = stage_as_text(df)
+    assert [f.dataType.simpleString() for f in text.schema.fields] == ["string", "string", "string"]
+    assert tuple(text.first()) == ("1", "2021-03-05", None)
+    out = derive_columns(df, {"n": "n + 1", "t": F.lit("x")}).first()
+    assert (out.n, out.t) == (2, "x")
