@@ -125,12 +125,6 @@ def profile_columns(df: DataFrame, columns: Sequence[str], table_name: str) -> D
     return df.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
-MAPPING_COLUMNS = [
-    "mapping_id", "source_table", "source_file", "source_column", "target_table", "target_column", "data_type",
-    "transformation_rule", "validation_name", "transformation_name", "is_derived",
-]
-
-
 def _same_family(have: T.DataType, want: T.DataType) -> bool:
     if isinstance(want, T.DecimalType) and isinstance(have, T.DecimalType):
         return True

@@ -23,7 +23,6 @@ REJECT_MESSAGE = "_reject_message"
 OVERFLOW_COLUMN = "overflow_column"
 
 # Columns of the shared technical reject log.
-REJECT_LOG_COLUMNS = ["Error_Date", "Error_Package", "Error_Task", "Error_Column", "Error_Message"]
 REJECT_LOG_SCHEMA = T.StructType(
     [
         T.StructField("Error_Date", T.TimestampNTZType()),

@@ -24,7 +24,6 @@ from dimload.operators.quality import (
 )
 from dimload.plans.inputs import read_input, run_time
 from dimload.plans.ods import ods_sales_rows
-from dimload.session import new_folder
 from dimload.sources.tables import append_table, create_empty, reload_table
 
 # The source tables of the warehouse load, measured by the quality jobs.
@@ -158,11 +157,6 @@ def profile_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def medallion_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one medallion table."""
-    return new_folder(spark, "medallion", name)
-
-
 def expectations_of(spark: SparkSession, target: str) -> DataFrame:
     """Logged expectation results of ``target``."""
     return spark.table(EXPECTATION_LOG).filter(F.col("table_name") == target)
