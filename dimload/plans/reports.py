@@ -95,3 +95,16 @@ def reject_counts(log: DataFrame) -> DataFrame:
 def reject_summary(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
     """Reject counts of one run of the employee and sales loads."""
     return reject_counts(technical_rejects_log(spark, folder, at))
+
+
+def rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected sales lines per file and failed column (first failure per line, copies counted), so a
+    shop can be sent back the lines it has to correct. One aggregation over the checked lines."""
+    from dimload.operators.transforms import REJECT_COLUMN, convert_or_reject
+    from dimload.plans.ods import ODS_SALES_COLUMNS, sales_checks
+
+    lines = read_input(spark, folder, "sales_feed", parse_heavy=True).select(*ODS_SALES_COLUMNS, "file_name")
+    tagged = convert_or_reject(lines, sales_checks())
+    return tagged.filter(F.col(REJECT_COLUMN).isNotNull()).groupBy("file_name", F.col(REJECT_COLUMN).alias("Error_Column")).agg(
+        F.count(F.lit(1)).alias("reject_count")
+    )

@@ -32,6 +32,7 @@ _PARTS = {
     "fact_unknown_members": ["_sales_checked", "_employee_versions"],
     "warehouse_counts": ["_sales_checked", "_employee_versions"],
     "gold_fact_sales": ["_sales_checked"],
+    "rejects_by_file": ["_sales_checked"],
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, rows_of, same_bag
-from dimload.plans import catalogue, lines, medallion, warehouse
+from dimload.plans import catalogue, lines, medallion, reports, warehouse
 from dimload.plans.sql import reference_sql
 
 UNORDERED = [
@@ -33,6 +33,7 @@ UNORDERED = [
     ("warehouse_counts", warehouse.load_warehouse),
     ("late_lines_by_shop_month", lines.late_lines_by_shop_month),
     ("repeated_deliveries", lines.repeated_deliveries),
+    ("rejects_by_file", reports.rejects_by_file),
 ]
 ORDERED = [
     ("sales_lines_in_file_order", lines.sales_lines_in_file_order),
