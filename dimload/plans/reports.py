@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimload.plans.inputs import CUSTOMER_ATTRS, read_input
-from dimload.plans.ods import ods_customer_rows, ods_sales_rows, technical_rejects_log
+from dimload.operators.transforms import REJECT_COLUMN, convert_or_reject
+from dimload.plans.ods import ODS_SALES_COLUMNS, ods_customer_rows, ods_sales_rows, sales_checks, technical_rejects_log
 
 MONEY = "decimal(20,4)"
 
@@ -100,9 +101,6 @@ def reject_summary(spark: SparkSession, folder: str, at: _dt.datetime | None = N
 def rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected sales lines per file and failed column (first failure per line, copies counted), so a
     shop can be sent back the lines it has to correct. One aggregation over the checked lines."""
-    from dimload.operators.transforms import REJECT_COLUMN, convert_or_reject
-    from dimload.plans.ods import ODS_SALES_COLUMNS, sales_checks
-
     lines = read_input(spark, folder, "sales_feed", parse_heavy=True).select(*ODS_SALES_COLUMNS, "file_name")
     tagged = convert_or_reject(lines, sales_checks())
     return tagged.filter(F.col(REJECT_COLUMN).isNotNull()).groupBy("file_name", F.col(REJECT_COLUMN).alias("Error_Column")).agg(
