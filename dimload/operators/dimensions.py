@@ -312,7 +312,7 @@ def init_dimension(df: DataFrame, at: _dt.datetime, key_col: str = "surrogate_ke
 def stamp_fact(df: DataFrame, at: _dt.datetime) -> DataFrame:
     """Gold fact: ``load_date`` (the calendar day of ``at``) and ``last_updated`` = ``at``."""
     ts = F.lit(at).cast("timestamp")
-    return df.withColumns({"load_date": F.to_date(ts), "last_updated": ts})
+    return df.withColumns({"load_date": F.lit(at.date()), "last_updated": ts})
 
 
 def load_fact(
