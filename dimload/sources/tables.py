@@ -41,7 +41,14 @@ def _point(spark: SparkSession, name: str, location: str, schema: T.StructType)
         spark.sql(f"REFRESH TABLE {_quote(name)}")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet LOCATION '{location}'")
+        try:
+            spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet LOCATION '{location}'")
+        except Exception as exc:
+            # Another load declared the table in between: point it at this load's rows instead.
+            if "ALREADY_EXISTS" not in str(exc):
+                raise
+            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {_quote(name)}")
 
 
 def reload_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
