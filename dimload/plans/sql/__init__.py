@@ -33,6 +33,7 @@ _PARTS = {
     "warehouse_counts": ["_sales_checked", "_employee_versions"],
     "gold_fact_sales": ["_sales_checked"],
     "rejects_by_file": ["_sales_checked"],
+    "employee_salary_history": ["_sales_checked", "_employee_versions"],
 }
 
 

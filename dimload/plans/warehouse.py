@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -272,3 +272,25 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         for name, t in (("dim_customer", dim_c), ("dim_employee_scd2", dim_e), ("fact_sales", facts))
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def employee_salary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per employee, from the type 2 dimension: the number of versions, the salary of the first and of
+    the current version, and how many versions changed the salary. One window per employee over its
+    versions (at most one per extract), then one aggregation."""
+    return salary_history(employee_dimension(read_input(spark, folder, "employee_batches"), 2))
+
+
+def salary_history(versions: DataFrame) -> DataFrame:
+    """Versions, first and current salary, and salary changes per employee of a type 2 dimension."""
+    ordered = Window.partitionBy("EmployeeID").orderBy("StartDate")
+    marked = versions.withColumn(
+        "_raise", F.coalesce(~F.col("Salary").eqNullSafe(F.lag("Salary").over(ordered)), F.lit(False))
+        & F.lag("StartDate").over(ordered).isNotNull()
+    )
+    return marked.groupBy("EmployeeID").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by("Salary", "StartDate").alias("first_salary"),
+        F.max_by("Salary", "StartDate").alias("current_salary"),
+        F.count_if("_raise").alias("salary_changes"),
+    )

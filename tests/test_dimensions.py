@@ -240,3 +240,13 @@ def test_fact_keys_point_at_the_right_members(spark):
         assert len(match) <= 1
         assert f.EmployeeKey == (match[0].EmployeeKey if match else -1)
         assert f.EmployeeVersionStart == (match[0].StartDate if match else None)
+
+
+def test_salary_history_keeps_a_null_first_salary(spark):
+    from dimload.plans.warehouse import salary_history
+
+    versions = spark.createDataFrame(
+        [("E1", None, D1), ("E1", 50, D2), ("E1", 60, D3), ("E2", 40, D1)], "EmployeeID string, Salary int, StartDate date"
+    )
+    got = {r.EmployeeID: tuple(r)[1:] for r in salary_history(versions).collect()}
+    assert got == {"E1": (3, None, 60, 2), "E2": (1, 40, 40, 0)}

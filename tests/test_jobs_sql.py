@@ -34,6 +34,7 @@ UNORDERED = [
     ("late_lines_by_shop_month", lines.late_lines_by_shop_month),
     ("repeated_deliveries", lines.repeated_deliveries),
     ("rejects_by_file", reports.rejects_by_file),
+    ("employee_salary_history", warehouse.employee_salary_history),
 ]
 ORDERED = [
     ("sales_lines_in_file_order", lines.sales_lines_in_file_order),
