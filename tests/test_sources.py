@@ -237,3 +237,16 @@ def test_jdbc_url():
 
     assert jdbc_url("db01", "STA") == "jdbc:sqlserver://db01;databaseName=STA"
     assert jdbc_url("db01:5432", "ods", "postgresql") == "jdbc:postgresql://db01:5432/ods"
+
+
+def test_export_files_dispatches_by_format(spark):
+    from dimload.sources.files import export_files
+
+    df = spark.createDataFrame([("a", 1)], "s string, n long")
+    folder = _folder()
+    export_files(df, f"{folder}/d", "delimited", ";")
+    export_files(df, f"{folder}/j", "json")
+    assert [tuple(r) for r in read_delimited(spark, f"{folder}/d", ["s", "n"], ";").collect()] == [("a", "1")]
+    assert [tuple(r) for r in spark.read.schema(df.schema).json(f"{folder}/j").collect()] == [("a", 1)]
+    with pytest.raises(ValueError):
+        export_files(df, f"{folder}/x", "xml")
