@@ -250,3 +250,23 @@ def test_export_files_dispatches_by_format(spark):
     assert [tuple(r) for r in spark.read.schema(df.schema).json(f"{folder}/j").collect()] == [("a", 1)]
     with pytest.raises(ValueError):
         export_files(df, f"{folder}/x", "xml")
+
+
+def test_load_staging_counts_and_fails_on_a_bad_file(spark):
+    from dimload.plans.inputs import EMPLOYEE_SHEET_COLUMNS, GEOGRAPHY_COLUMNS, SALES_COLUMNS
+    from dimload.plans.staging import load_staging
+
+    # Made-up staging inputs: two sales lines, two countries, one employee row plus a remarks sheet.
+    sales = _folder()
+    _write(f"{sales}/sales_s01_20210101.csv", ("\r\n".join([";".join(SALES_COLUMNS)] + [";".join(["a"] * 16)] * 2) + "\r\n").encode("cp1252"))
+    geo = _folder()
+    _write(f"{geo}/geography.txt", ("|".join(GEOGRAPHY_COLUMNS) + "\r\nDE|Germany|Europe\r\nFR|France|Europe\r\n").encode("cp1252"))
+    books = _folder()
+    _write(f"{books}/hr/e.xlsx", _xlsx({"Employees$": [EMPLOYEE_SHEET_COLUMNS, ["E1"] + ["x"] * 7], "Notes$": [["A"], ["n"]]}))
+    counts = {r.table_name: r.row_count for r in load_staging(spark, sales, f"{geo}/geography.txt", books).collect()}
+    assert counts == {"Sales": 2, "Geography": 2, "Employees": 1}
+    bad_geo = _folder()
+    _write(f"{bad_geo}/geography.txt", ("|".join(GEOGRAPHY_COLUMNS) + "\r\nDE|Germany\r\n").encode("cp1252"))
+    with pytest.raises(Exception):
+        load_staging(spark, sales, f"{bad_geo}/geography.txt", books)
+    assert spark.table("sta_geography").count() == 2
