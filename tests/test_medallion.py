@@ -49,3 +49,9 @@ def test_medallion_run_counts_every_layer(spark, duck):
     assert metrics["gold_sales"].row_count == sales
     assert metrics["gold_dim_customer"].row_count == customers
     assert metrics["gold_dim_customer"].distinct_count == customers
+
+
+def test_metrics_table_is_published(spark):
+    out = sorted(map(tuple, medallion.quality_metrics(spark, data_dir()).collect()))
+    assert sorted(map(tuple, spark.table("quality_metrics").collect())) == out
+    assert [r[0] for r in out] == sorted(medallion.SOURCE_TABLES)
