@@ -294,3 +294,10 @@ def salary_history(versions: DataFrame) -> DataFrame:
         F.max_by("Salary", "StartDate").alias("current_salary"),
         F.count_if("_raise").alias("salary_changes"),
     )
+
+
+def dim_customer_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a type 2 customer dimension: every address, name and country version of each account
+    with its validity dates, so facts can be keyed by the version valid on the order day."""
+    batches = read_input(spark, folder, "customer_batches")
+    return reload_table(scd2_replay(batches, CUSTOMER_KEY, CUSTOMER_ATTRS, "CustomerKey"), "dim_customer_scd2")

@@ -250,3 +250,13 @@ def test_salary_history_keeps_a_null_first_salary(spark):
     )
     got = {r.EmployeeID: tuple(r)[1:] for r in salary_history(versions).collect()}
     assert got == {"E1": (3, None, 60, 2), "E2": (1, 40, 40, 0)}
+
+
+def test_customer_type2_versions_cover_each_account_once_per_day(spark):
+    from dimload.plans import warehouse
+
+    dim = warehouse.dim_customer_scd2(spark, data_dir("sf0.001"))
+    accounts = read_input(spark, data_dir("sf0.001"), "customer_batches").select("CustomerAccountNumber").distinct().count()
+    assert dim.filter("CurrentFlag = 1").count() == accounts
+    assert dim.select("CustomerKey").distinct().count() == dim.count()
+    assert dim.filter(F.col("EndDate").isNotNull() & (F.col("EndDate") < F.col("StartDate"))).count() == 0
