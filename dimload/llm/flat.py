@@ -87,3 +87,36 @@ def sum_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values[bounds[i]:bounds[i + 1]]`` for each text, 0 for an empty range."""
     total = np.concatenate([np.zeros(1, np.result_type(values.dtype, np.int64)), np.cumsum(values, dtype=np.result_type(values.dtype, np.int64))])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def find_lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and text numbers of all lines; a text without a line break is one line."""
+    breaks = np.flatnonzero(data == 10)
+    text = np.concatenate([np.arange(len(bounds) - 1), np.searchsorted(bounds, breaks, "right") - 1])
+    starts, ends = np.concatenate([bounds[:-1], breaks + 1]), np.concatenate([bounds[1:], breaks])
+    return starts[np.lexsort((starts, text))], ends[np.lexsort((ends, text))], np.sort(text)
+
+
+def repeated(codes: np.ndarray) -> np.ndarray:
+    """Which codes occur more than once."""
+    ordered = np.sort(codes)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(twice):
+        return np.zeros(len(codes), bool)
+    return twice[np.minimum(np.searchsorted(twice, codes), len(twice) - 1)] == codes
+
+
+def window_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` words, by place of the first word, and which runs stay in one text.
+
+    ``first`` bounds the words of each text. The last ``width - 1`` places are left out.
+    """
+    n = max(len(words) - width + 1, 0)
+    inside = np.ones(len(words), bool)
+    for back in range(1, width):
+        ends = first[1:] - back
+        inside[ends[ends >= first[:-1]]] = False
+    codes = np.zeros(n, np.uint64)
+    for i in range(width):
+        codes = codes * np.uint64(0xD6E8FEB86659FD93) + words[i : i + n]
+    return mix(codes), inside[:n]

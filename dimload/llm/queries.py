@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimload.llm import bpe, exact_dedup, mixing
+from dimload.llm import bpe, exact_dedup, html_text, mixing, ngram_join, quality_gam, quality_rules, spans, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,41 @@ def encode_word_bpe(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, base rules and the trained verdict for each document."""
+    documents = table(spark, folder, "documents")
+    model = quality_rules.train_ngram_model(documents, table(spark, folder, "labels"))
+    return quality_rules.judge_documents(documents, model)
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document from a model that never saw the labels of the held-out third."""
+    documents = table(spark, folder, "documents")
+    held_out = quality_gam.hashed_fold("doc_id") == 1
+    model = quality_gam.train_additive(documents, table(spark, folder, "labels").filter(~held_out))
+    return quality_gam.score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def count_piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of each document."""
+    pieces = token_counts.piece_list(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(table(spark, folder, "documents"), pieces)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page."""
+    return html_text.extract_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def drop_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the sentences of passages that an earlier document, or an earlier place, has."""
+    return spans.drop_repeats(table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the smallest document it is linked with by nearly equal sets of three-word runs."""
+    return ngram_join.similar_groups(table(spark, folder, "documents"), width=3, percent=90)
