@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimload.llm import bpe, exact_dedup, html_text, mixing, ngram_join, quality_gam, quality_rules, spans, token_counts
+from dimload.llm import bpe, exact_dedup, html_text, line_dedup, mixing, ngram_join, quality_gam, quality_rules, spans, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,8 @@ def drop_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the smallest document it is linked with by nearly equal sets of three-word runs."""
     return ngram_join.similar_groups(table(spark, folder, "documents"), width=3, percent=90)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that repeat a line of an earlier one, exactly or within two edits."""
+    return line_dedup.repeated_lines(table(spark, folder, "documents"))
