@@ -17,6 +17,8 @@ from dimload.session import ensure_checkpoint_dir
 
 #: Letters that are counted to leave out pairs early: an edit changes the counts by two at most.
 LETTERS = "etanirso"
+#: Bits of the table that tells most lines without a partner apart; 64 of them make a row, sent to every task.
+FILTER_BITS = 1 << 22
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -25,10 +27,10 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line", F.length("line")))
 
 
-def _keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """Hashes of the segments of a line, and of its substrings that may be a segment of a line as long or up to
-    ``edits`` characters shorter."""
-    length, index, probes = F.length(line), [], []
+def _keys(line: Column, edits: int) -> Column:
+    """Hashes of the ``edits + 1`` segments of a line, and after them of its other substrings that may be a segment
+    of a line as long or up to ``edits`` characters shorter."""
+    length, own, others = F.length(line), [], []
     for shorter in range(edits + 1):
         cut = lambda i, total=length - shorter: F.floor(total * i / (edits + 1)).cast("int")
         for i in range(edits + 1):
@@ -36,10 +38,19 @@ def _keys(line: Column, edits: int) -> tuple[Column, Column]:
             # Edits before the segment shift it from the left, edits after it from the right.
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
                 key = F.xxhash64(length - shorter, F.lit(i), F.substring(line, cut(i) + shift + 1, size))
-                probes.append(key)
-                if shorter == shift == 0:
-                    index.append(key)
-    return F.array(*index), F.array(*probes)
+                (own if shorter == shift == 0 else others).append(key)
+    return F.array(*own, *others)
+
+
+def _only_known(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lines whose ``id`` is in ``ids``. A bit table of fixed size, made from the ids, leaves out most others
+    before the shuffle of the exact join."""
+    slot = F.pmod("id", F.lit(FILTER_BITS))
+    bit = (slot % 64).cast("int")
+    table = ids.select((slot / 64).cast("int").alias("_row"), F.lit(1).cast("long").alias("_one"), bit.alias("_bit"))
+    table = table.groupBy("_row").agg(F.bit_or(F.expr("shiftleft(_one, _bit)")).alias("_bits"))
+    near = lines.join(F.broadcast(table), (slot / 64).cast("int") == F.col("_row")).filter(F.getbit("_bits", bit) == 1)
+    return near.drop("_row", "_bits").join(ids, "id", "left_semi")
 
 
 def _far_apart(edits: int) -> Column:
@@ -55,21 +66,20 @@ def similar_lines(docs: DataFrame, edits: int = 2, min_length: int = 40, id_col:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     long = _lines(docs, id_col, text_col).filter(F.length("line") >= min_length)
-    index, probes = _keys(F.col("line"), edits)
-    count = lambda c: (F.length("line") - F.length(F.translate("line", c, ""))).cast("long").bitwiseAND(F.lit(127))
+    count = lambda c: (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit("")))).cast("long").bitwiseAND(F.lit(127))
     letters = reduce(Column.bitwiseOR, [F.shiftleft(count(c), 8 * i) for i, c in enumerate(LETTERS)])
     # Copies of a line meet here, with their keys instead of their text.
-    lines = long.select("id", letters.alias("letters"), index.alias("index"), probes.alias("probes")).groupBy("id").agg(
-        *(F.first(c).alias(c) for c in ("letters", "index", "probes"))
+    lines = long.select("id", letters.alias("letters"), _keys(F.col("line"), edits).alias("keys")).groupBy("id").agg(
+        F.first("letters").alias("letters"), F.first("keys").alias("keys")
     )
-    stored = lines.select(F.col("id").alias("other"), F.col("letters").alias("other_letters"), F.explode("index").alias("key"))
-    asked = lines.select("id", "letters", F.explode("probes").alias("key"))
+    asked = lines.select("id", "letters", F.explode("keys").alias("key"))
+    stored = lines.select(F.col("id").alias("other"), F.col("letters").alias("other_letters"), F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
     pairs = (
         asked.join(stored, "key").filter((F.col("id") != F.col("other")) & ~_far_apart(edits))
         .select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct().checkpoint()
     )
     wanted = pairs.select("id").union(pairs.select("other")).distinct()
-    texts = long.select("id", "line").join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")).checkpoint()
+    texts = _only_known(long.select("id", "line"), wanted).groupBy("id").agg(F.first("line").alias("line")).checkpoint()
     return (
         pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("line").alias("other_line")), "other")
         .filter(F.levenshtein("line", "other_line", edits) >= 0).select("id", "other", "line", "other_line")
@@ -86,7 +96,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 40, id_col
     rows that share an id are one document.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    places = _lines(docs, id_col, text_col).groupBy("doc", "id").agg(F.sort_array(F.collect_list("line_no")).alias("places"))
+    places = _lines(docs, id_col, text_col).groupBy("doc", "id").agg(F.sort_array(F.collect_list("line_no")).alias("places")).checkpoint()
     owners = places.groupBy("id").agg(F.min("doc").alias("owner")).checkpoint()
     pairs = similar_lines(docs, edits, min_length, id_col, text_col).select("id", "other")
     order = lambda doc, line: F.struct(F.col(doc).isNull(), F.col(doc), F.col(line))
