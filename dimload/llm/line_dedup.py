@@ -43,14 +43,15 @@ def _keys(line: Column, edits: int) -> Column:
 
 
 def _only_known(lines: DataFrame, ids: DataFrame) -> DataFrame:
-    """The lines whose ``id`` is in ``ids``. A bit table of fixed size, made from the ids, leaves out most others
+    """The lines whose ``id`` is in ``ids``, a column without repeats. A bit table of fixed size, made from the ids, leaves out most others
     before the shuffle of the exact join."""
     slot = F.pmod("id", F.lit(FILTER_BITS))
     bit = (slot % 64).cast("int")
     table = ids.select((slot / 64).cast("int").alias("_row"), F.lit(1).cast("long").alias("_one"), bit.alias("_bit"))
     table = table.groupBy("_row").agg(F.bit_or(F.expr("shiftleft(_one, _bit)")).alias("_bits"))
     near = lines.join(F.broadcast(table), (slot / 64).cast("int") == F.col("_row")).filter(F.getbit("_bits", bit) == 1)
-    return near.drop("_row", "_bits").join(ids, "id", "left_semi")
+    # An inner join, as Spark would move a semi-join below the bit table.
+    return near.drop("_row", "_bits").join(ids, "id")
 
 
 def _far_apart(edits: int) -> Column:
