@@ -7,6 +7,7 @@ Parsers return NULL for text that does not convert; callers decide whether that
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 
 from pyspark.sql import Column
@@ -41,7 +42,7 @@ def date_shape(fmt: str) -> str:
     Every pattern letter stands for one digit, so ``dd/MM/yyyy`` demands two-digit day and month and a
     four-digit year; the parser alone would accept ``1/3/2020``.
     """
-    return "^" + "".join("[0-9]" if ch.isalpha() else re.escape(ch) for ch in fmt) + "$"
+    return "^" + "".join("[0-9]" if ch.isalpha() else re.escape(ch) for ch in fmt) + r"\z"
 
 
 def parse_date(c: ColumnOrName, fmt: str = "dd/MM/yyyy") -> Column:
@@ -57,7 +58,7 @@ def parse_day_start(c: ColumnOrName, fmt: str = "dd/MM/yyyy") -> Column:
 
 def amount_shape(max_int_digits: int) -> str:
     """Optional '-', 1 to ``max_int_digits`` digits, optionally '.' and digits."""
-    return rf"^-?[0-9]{{1,{max_int_digits}}}(\.[0-9]+)?$"
+    return rf"^-?[0-9]{{1,{max_int_digits}}}(\.[0-9]+)?\z"
 
 
 def parse_amount(c: ColumnOrName, precision: int = 10, scale: int = 4, decimal_mark: str = ",") -> Column:
@@ -74,7 +75,7 @@ def parse_amount(c: ColumnOrName, precision: int = 10, scale: int = 4, decimal_m
 def parse_int(c: ColumnOrName) -> Column:
     """Optional '-' and digits within int range, as int; otherwise NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("int"))
 
 
 def file_date(file_name: ColumnOrName) -> Column:
@@ -83,6 +84,11 @@ def file_date(file_name: ColumnOrName) -> Column:
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
+def exact_time(at: _dt.datetime) -> Column:
+    """The date and clock time of ``at`` as text, which casts to the same reading in any time zone."""
+    return F.lit(at.replace(tzinfo=None).isoformat(sep=" "))
+
+
 def fail_if(condition: Column, message: Column | str) -> Column:
     """``true``, or a job failure where ``condition`` holds. Use it in a filter so it always runs."""
     msg = F.lit(message) if isinstance(message, str) else message

@@ -23,10 +23,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimload.functions import fail_if
+from dimload.functions import exact_time, fail_if
 from dimload.session import ensure_checkpoint_dir
 
-KEY_BUCKETS = 1024
 COPY_CHUNK = 100_000
 
 
@@ -57,44 +56,39 @@ def number_rows(
     order_cols: Sequence[str] | None = None,
     group_col: str | None = None,
     copies: bool = False,
-    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Number the rows ``start + 1 .. start + n`` into column ``name`` (bigint).
 
-    Order: ``group_col`` first if given, then a fixed hash bucket of ``order_cols`` (default: every
-    column), then ``order_cols``. Rows must be distinct on ``order_cols`` unless ``copies=True``:
-    copies are then counted once on the map side and re-expanded in chunks spread over tasks, so a
-    group of copies holding a third of the table still runs in parallel. The result depends only on
-    the rows, never on partitioning or task count.
+    Order: ``group_col`` first if given, then ``order_cols`` (default: every column). Rows must be distinct on
+    them unless ``copies=True``: copies are then counted once on the map side and re-expanded in chunks spread
+    over tasks, so a group of copies holding a third of the table still runs in parallel. A number is the rank
+    in that order, so it depends only on the rows, never on partitioning or task count.
     """
-    cols = list(order_cols or [c for c in df.columns if c != group_col])
-    lead = [group_col] if group_col else []
+    order = [*([group_col] if group_col else []), *(order_cols or [c for c in df.columns if c != group_col])]
     if copies:
         base = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     else:
         base = df.withColumn("_n", F.lit(1).cast("bigint"))
-    # The rows are read twice (bucket sizes, then ranks within buckets); materialising them once
-    # keeps whatever produced them from running twice and cuts the lineage for retries.
+    # Ranges of the order, one for each task. They are written once: their bounds are sampled, and sizes and
+    # ranks must see the same ones.
     ensure_checkpoint_dir(df.sparkSession)
-    base = base.withColumn("_b", F.pmod(F.xxhash64(*cols), F.lit(buckets))).checkpoint()
-    sizes = base.groupBy(*lead, "_b").agg(F.sum("_n").alias("_bn"))
-    before = Window.orderBy(*lead, "_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
-    within = Window.partitionBy(*lead, "_b").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = base.withColumn("_pre", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    # offsets has at most (groups x buckets) rows, a size bound independent of the data.
-    keyed = ranked.join(F.broadcast(offsets), [*lead, "_b"]).withColumn(
-        "_first", F.lit(start).cast("bigint") + F.col("_off") + F.col("_pre") + F.lit(1)
-    )
+    base = base.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = base.groupBy("_range").agg(F.sum("_n").alias("_size"))  # one row for each range
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = base.withColumn("_rank", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    keyed = ranked.join(offsets, "_range").withColumn("_first", F.lit(start + 1).cast("bigint") + F.col("_offset") + F.col("_rank"))
+    keyed = keyed.drop("_range", "_offset", "_rank")
     if not copies:
-        return keyed.withColumn(name, F.col("_first")).drop("_n", "_b", "_off", "_pre", "_first")
+        return keyed.withColumn(name, F.col("_first")).drop("_n", "_first")
     chunks = keyed.withColumn(
         "_c", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / COPY_CHUNK).cast("bigint")))
     ).repartition("_first", "_c")
     lo = F.col("_c") * COPY_CHUNK
     hi = F.least(F.col("_n"), lo + COPY_CHUNK) - 1
     expanded = chunks.withColumn("_i", F.explode(F.sequence(lo, hi)))
-    return expanded.withColumn(name, F.col("_first") + F.col("_i")).drop("_n", "_b", "_off", "_pre", "_first", "_c", "_i")
+    return expanded.withColumn(name, F.col("_first") + F.col("_i")).drop("_n", "_first", "_c", "_i")
 
 
 def max_key(dim: DataFrame, key_col: str) -> int:
@@ -301,7 +295,7 @@ def init_dimension(df: DataFrame, at: _dt.datetime, key_col: str = "surrogate_ke
     (copies get distinct keys; the numbering depends only on the rows)."""
     stamped = df.withColumns(
         {
-            "effective_start_date": F.lit(at).cast("timestamp"),
+            "effective_start_date": exact_time(at).cast("timestamp"),
             "effective_end_date": F.lit(None).cast("timestamp"),
             "is_current": F.lit(True),
         }
@@ -311,7 +305,7 @@ def init_dimension(df: DataFrame, at: _dt.datetime, key_col: str = "surrogate_ke
 
 def stamp_fact(df: DataFrame, at: _dt.datetime) -> DataFrame:
     """Gold fact: ``load_date`` (the calendar day of ``at``) and ``last_updated`` = ``at``."""
-    ts = F.lit(at).cast("timestamp")
+    ts = exact_time(at).cast("timestamp")
     return df.withColumns({"load_date": F.lit(at.date()), "last_updated": ts})
 
 

@@ -139,7 +139,7 @@ def trace_lineage(mappings: DataFrame, max_depth: int = 10) -> DataFrame:
         F.col("mapping_id").alias("_up"), F.col("target_table").alias("source_table"),
         F.col("target_column").alias("source_column"),
     )
-    edges = down.join(up, ["source_table", "source_column"]).select("_down", "_up")
+    edges = down.join(up, ["source_table", "source_column"]).select("_down", "_up").checkpoint()
     rows = m.select(
         F.col("mapping_id").alias("_id"), F.col("source_table").alias("_ot"), F.col("source_file").alias("_of"),
         F.col("source_column").alias("_oc"), F.col("rule").alias("_rule"), F.col("derived").alias("_der"),

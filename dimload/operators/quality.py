@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimload.functions import exact_time
 from dimload.types import spark_type
 
 _INTEGER = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -99,7 +100,7 @@ def table_metrics(tables: Mapping[str, DataFrame], at: _dt.datetime, approx: boo
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("measurement_time", F.lit(at).cast("timestamp"))
+    return out.withColumn("measurement_time", exact_time(at).cast("timestamp"))
 
 
 def profile_columns(df: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
@@ -158,6 +159,6 @@ def apply_mapping(source: DataFrame, mappings: DataFrame, target: str, at: _dt.d
         else:
             e = F.col(r.source_column)
         exprs.append(e.alias(r.target_column))
-    stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    stamp = F.current_timestamp() if at is None else exact_time(at).cast("timestamp")
     return source.select(*exprs, stamp.alias("_processed_time"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimload.functions import fail_if
+from dimload.functions import exact_time, fail_if
 
 REJECT_COLUMN = "_reject_column"
 REJECT_MESSAGE = "_reject_message"
@@ -110,7 +110,7 @@ def good_rows(tagged: DataFrame) -> DataFrame:
 def reject_records(tagged: DataFrame, package: str, task: str, at: _dt.datetime) -> DataFrame:
     """Reject-log rows for the failed rows of a tagged frame, stamped with run time ``at``."""
     return tagged.filter(F.col(REJECT_COLUMN).isNotNull()).select(
-        F.lit(at).cast("timestamp_ntz").alias("Error_Date"),
+        exact_time(at).cast("timestamp_ntz").alias("Error_Date"),
         F.lit(package).alias("Error_Package"),
         F.lit(task).alias("Error_Task"),
         F.col(REJECT_COLUMN).alias("Error_Column"),

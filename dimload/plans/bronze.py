@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from dimload.plans.inputs import read_input
-from dimload.session import new_folder
+from dimload.session import shared_dir
 from dimload.streaming import ingest_evolving, ingest_file_stream, ingest_table_stream, read_bronze
 
 ORDER_EVENT_SCHEMA = T.StructType(
@@ -30,10 +32,12 @@ EVOLVING_COLUMNS = [
 
 
 class BronzeTable:
-    """Locations of one bronze table: its Parquet folder, stream checkpoint and schema state."""
+    """Locations of one bronze table: its Parquet folder, stream checkpoint and schema state.
+
+    They stay the same for the same ``name`` and ``source``, so that a later run takes only what is new."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        root = new_folder(spark, "bronze", name)
+    def __init__(self, spark: SparkSession, name: str, source: str):
+        root = f"{shared_dir(spark)}/dimload/bronze/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
         self.path, self.checkpoint, self.state = f"{root}/data", f"{root}/_checkpoint", f"{root}/_schema"
 
 
@@ -57,12 +61,17 @@ def evolving_order_events(spark: SparkSession, table: BronzeTable) -> DataFrame:
     return read_bronze(spark, table.path, EVOLVING_COLUMNS)
 
 
-def bronze_table_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the append-only sales table into a bronze table (a run after a stop resumes)."""
-    table = BronzeTable(spark, "sales_lines")
+def follow_sales_lines(spark: SparkSession, folder: str) -> BronzeTable:
+    """Take the sales lines that earlier runs have not taken yet into their bronze table."""
     # A table stored as one file is followed through a glob that matches exactly that file.
     source = f"{folder.rstrip('/')}/sales_feed.parque[t]"
+    table = BronzeTable(spark, "sales_lines", source)
     ingest_table_stream(spark, source, table.path, table.checkpoint)
-    ingest_table_stream(spark, source, table.path, table.checkpoint)
+    return table
+
+
+def bronze_table_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the append-only sales table into a bronze table (a run after a stop resumes)."""
+    table = follow_sales_lines(spark, folder)
     columns = read_input(spark, folder, "sales_feed").columns
     return spark.read.parquet(table.path).select(*columns, "_ingestion_time")

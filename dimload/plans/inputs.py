@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import datetime as _dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Run time used when a job is given none, so that a rerun reproduces its stamps.
-DEFAULT_RUN_TIME = _dt.datetime(2025, 1, 1, 0, 0, 0)
-
 # Staged sales file columns, in file order.
 SALES_COLUMNS = [
     "OrderNumber", "OrderDate", "ShipDate", "EmployeeIdentifier", "EmployeeFirstName", "EmployeeLastName",
@@ -28,26 +26,14 @@ CUSTOMER_ATTRS = ["FirstName", "LastName", "Address", "City", "Country", "Contin
 EMPLOYEE_ATTRS = ["FirstName", "LastName", "Email", "BirthDate", "Salary", "AddressLine", "City", "Country"]
 
 
-def read_input(spark: SparkSession, folder: str, name: str, parse_heavy: bool = False) -> DataFrame:
-    """Source table ``name`` of the landing folder. ``parse_heavy`` marks inputs whose rows go through
-    costly per-row parsing next; those are spread over all cores when stored in few splits."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df) if parse_heavy else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` as is when its scan already has a split per core; otherwise redistributed round-robin
-    over all cores, so the per-row parsing and checks that follow do not run in one task.
-
-    A large table is read in many splits and is left alone (no extra shuffle); only an input held
-    in one or a few row groups pays a shuffle, which is then small.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Source table ``name`` of the landing folder."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def run_time(at: _dt.datetime | None) -> _dt.datetime:
-    """The given run time, or the default one."""
-    return DEFAULT_RUN_TIME if at is None else at
+    """The given run time, or the current time on the clock of the session's time zone."""
+    if at is not None:
+        return at
+    zone = ZoneInfo(SparkSession.active().conf.get("spark.sql.session.timeZone"))
+    return _dt.datetime.now(zone).replace(tzinfo=None)

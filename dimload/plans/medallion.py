@@ -56,12 +56,12 @@ SILVER_SALES_MAPPINGS = [
     ("account", "CustomerAccountNumber", "String", None),
     (
         "order_date", "OrderDate", "Timestamp",
-        "CASE WHEN OrderDate RLIKE '^[0-9]{2}/[0-9]{2}/[0-9]{4}$' "
+        "CASE WHEN OrderDate RLIKE '^[0-9]{2}/[0-9]{2}/[0-9]{4}\\\\z' "
         "THEN CAST(try_to_date(OrderDate, 'dd/MM/yyyy') AS TIMESTAMP_NTZ) END",
     ),
     (
         "sub_total", "SubTotal", "Decimal",
-        "CASE WHEN translate(SubTotal, ',', '.') RLIKE '^-?[0-9]{1,6}([.][0-9]+)?$' "
+        "CASE WHEN translate(SubTotal, ',', '.') RLIKE '^-?[0-9]{1,6}([.][0-9]+)?\\\\z' "
         "THEN try_cast(translate(SubTotal, ',', '.') AS DECIMAL(10,4)) END",
     ),
     ("file_name", "file_name", "String", None),
@@ -170,13 +170,10 @@ def load_medallion(spark: SparkSession, folder: str, at: _dt.datetime | None = N
     silver row becomes the gold sales fact and the customer extracts the gold customer dimension; the
     metrics of the four tables are written last and returned.
     """
-    from dimload.plans.bronze import BronzeTable
-    from dimload.streaming import ingest_table_stream
+    from dimload.plans.bronze import follow_sales_lines
 
     at = run_time(at)
-    table = BronzeTable(spark, "sales_lines")
-    ingest_table_stream(spark, f"{folder.rstrip('/')}/sales_feed.parque[t]", table.path, table.checkpoint)
-    bronze_rows = spark.read.parquet(table.path)
+    bronze_rows = spark.read.parquet(follow_sales_lines(spark, folder).path)
     mappings = mapping_table(spark, "bronze_sales", "silver_sales", SILVER_SALES_MAPPINGS)
     silver = publish_silver(bronze_rows, mappings, "silver_sales", at)
     gold_fact = publish_gold(silver.drop("_processed_time"), "gold_sales", at)

@@ -43,7 +43,7 @@ def revenue_by_continent_year_rows(sales: DataFrame, geography: DataFrame, custo
 
 def revenue_by_continent_year(spark: SparkSession, folder: str) -> DataFrame:
     """Valid revenue and orders per customer continent and order year."""
-    sales = read_input(spark, folder, "sales_feed", parse_heavy=True)
+    sales = read_input(spark, folder, "sales_feed")
     lines = read_input(spark, folder, "sales_feed")
     return revenue_by_continent_year_rows(sales, read_input(spark, folder, "geography_feed"), lines)
 
@@ -60,7 +60,7 @@ def revenue_by_customer_rows(sales: DataFrame) -> DataFrame:
 
 def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue and first and last order day per customer account."""
-    return revenue_by_customer_rows(read_input(spark, folder, "sales_feed", parse_heavy=True))
+    return revenue_by_customer_rows(read_input(spark, folder, "sales_feed"))
 
 
 def conflicts(customers: DataFrame, key: str = "CustomerAccountNumber", columns=tuple(CUSTOMER_ATTRS)) -> DataFrame:
@@ -101,7 +101,7 @@ def reject_summary(spark: SparkSession, folder: str, at: _dt.datetime | None = N
 def rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected sales lines per file and failed column (first failure per line, copies counted), so a
     shop can be sent back the lines it has to correct. One aggregation over the checked lines."""
-    lines = read_input(spark, folder, "sales_feed", parse_heavy=True).select(*ODS_SALES_COLUMNS, "file_name")
+    lines = read_input(spark, folder, "sales_feed").select(*ODS_SALES_COLUMNS, "file_name")
     tagged = convert_or_reject(lines, sales_checks())
     return tagged.filter(F.col(REJECT_COLUMN).isNotNull()).groupBy("file_name", F.col(REJECT_COLUMN).alias("Error_Column")).agg(
         F.count(F.lit(1)).alias("reject_count")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimload.functions import exact_time
 from dimload.operators.transforms import enforce_widths
 from dimload.types import text_schema
 
@@ -40,13 +41,19 @@ def read_delimited(
 ) -> DataFrame:
     """Read header-first delimited text files with no text qualifier, every field as text.
 
-    The header must name ``columns`` in order; a line with another number of fields fails the job.
+    The header must name ``columns`` in order; a line with another number of fields, or a blank
+    line, fails the job.
     Fields keep their spaces and case; an empty field is '' (NULL with ``retain_nulls=True``).
     ``width`` fails the job on a longer field (in characters). Folders are read recursively.
     """
     _allow_charset(spark, encoding)
+    paths = path if isinstance(path, str) else list(path)
+    # The CSV reader drops blank lines silently, so they are looked for in the raw text.
+    raw = spark.read.text(paths, recursiveFileLookup=True) if encoding.lower()[:6] != "utf-16" else None
+    if raw is not None and len(columns) > 1 and not raw.filter(F.trim("value") == "").isEmpty():
+        raise ValueError(f"blank line in {path}")
     df = spark.read.csv(
-        path if isinstance(path, str) else list(path),
+        paths,
         schema=text_schema(list(columns)),
         header=True,
         sep=sep,
@@ -117,7 +124,7 @@ def read_workbooks(
         .select("path", "content")
     )
     rows = files.mapInPandas(decode, out_schema)
-    stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    stamp = F.current_timestamp() if at is None else exact_time(at).cast("timestamp")
     return rows.withColumns(
         {"_source_file": F.regexp_extract("_source_path", r"([^/]+)$", 1), "_extraction_time": stamp}
     )

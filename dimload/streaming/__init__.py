@@ -8,6 +8,8 @@ reads no file or row twice and skips none.
 from __future__ import annotations
 
 import json
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ def run_available(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 # Files per micro-batch: a backlog is taken in bounded batches, each committed on its own.
 MAX_FILES_PER_BATCH = 1000
+# The file source forgets files older than this, measured against the newest one; late files must still count.
+MAX_FILE_AGE = "36500d"
 
 
 def ingest_file_stream(
@@ -57,97 +61,96 @@ def ingest_file_stream(
     """
     stream = (
         spark.readStream.format(format).schema(schema).options(**(options or {}))
-        .option("maxFilesPerTrigger", max_files_per_batch).load(path)
+        .option("maxFilesPerTrigger", max_files_per_batch).option("maxFileAge", MAX_FILE_AGE).load(path)
     )
     run_available(_with_file_lineage(stream), target, checkpoint)
 
 
-def _widen(t: T.DataType) -> T.DataType:
-    # Numbers land as double so that integral and fractional files agree.
-    return T.DoubleType() if isinstance(t, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType)) else t
-
-
 def merge_schema(
     saved: T.StructType | None, found: T.StructType, corrupt_column: str = "_corrupt_record", positional: bool = False
 ) -> T.StructType:
-    """Saved columns keep their place and type; columns seen for the first time are added at the end.
+    """Saved columns keep their place; columns seen for the first time are added at the end.
 
-    ``positional`` formats (delimited text binds columns by position) accept new columns only after
-    the saved ones, in the same order; anything else fails rather than shifting values."""
-    fields = list(saved.fields) if saved else []
+    A column of whole numbers becomes double once fractions appear; any other change of type becomes text.
+    ``positional`` formats (delimited text binds columns by position) accept new columns only after the saved
+    ones, in the same order; anything else fails rather than shifting values."""
+    fields = {f.name: f.dataType for f in saved.fields} if saved else {}
     if positional and fields and found.fields:
         names = [f.name for f in found.fields]
-        if names[: len(fields)] != [f.name for f in fields]:
-            raise ValueError(f"columns {names} do not extend the saved columns {[f.name for f in fields]}")
-    known = {f.name for f in fields}
+        if names[: len(fields)] != list(fields):
+            raise ValueError(f"columns {names} do not extend the saved columns {list(fields)}")
     for f in found.fields:
-        if f.name != corrupt_column and f.name not in known:
-            fields.append(T.StructField(f.name, _widen(f.dataType), True))
-            known.add(f.name)
-    return T.StructType(fields)
+        kind = T.LongType() if isinstance(f.dataType, T.IntegerType) else f.dataType
+        old = fields.get(f.name, kind)
+        if f.name != corrupt_column:
+            numbers = {old.typeName(), kind.typeName()} <= {"long", "double"}
+            fields[f.name] = old if old == kind else T.DoubleType() if numbers else T.StringType()
+    return T.StructType([T.StructField(name, kind, True) for name, kind in fields.items()])
 
 
-def _saved_state(spark: SparkSession, state: str) -> tuple[T.StructType | None, str | None]:
+def _saved_schema(spark: SparkSession, state: str) -> T.StructType | None:
     if not path_exists(spark, state):
-        return None, None
-    last = spark.read.json(state).orderBy(F.col("run").desc()).first()
-    return T.StructType.fromJson(json.loads(last["schema"])), last["started"]
+        return None
+    last = spark.read.schema("schema string, batch long").json(state).orderBy(F.col("batch").desc()).first()
+    return T.StructType.fromJson(json.loads(last["schema"])) if last else None
 
 
 def ingest_evolving(
     spark: SparkSession, path: str, target: str, checkpoint: str, state: str, format: str = "json",
     options: dict | None = None,
 ) -> T.StructType:
-    """One run of an evolving bronze ingestion.
+    """One run of an evolving bronze ingestion: takes the files that earlier runs have not taken.
 
-    Infers the schema of the files modified since the previous run, adds fields seen for the first
-    time to the saved schema (kept as JSON records under ``state``), and restarts the file stream on
-    the same checkpoint with the widened schema. Bronze files written before a field existed read it
-    as NULL (read ``target`` with ``mergeSchema``). Returns the schema used.
+    The stream hands over new files in batches of bounded size. Each batch infers its types from exactly its own
+    files, adds fields seen for the first time to the saved schema (JSON records under ``state``) and is written
+    to a folder of its own below ``target``, which a retry replaces. Read the result with :func:`read_bronze`;
+    fields that a file doesn't have are NULL. Returns the schema after the run.
 
-    JSON and Parquet bind fields by name. Delimited text (``format="csv"``, header line, types
-    inferred) binds by position, so a new column is only accepted at the end. The files to infer from
-    are those modified after the newest file the previous run saw; a file that lands while a run is
-    under way is inferred by the next run.
+    JSON and Parquet bind fields by name. Delimited text (``format="csv"``, header line, types inferred) binds by
+    position, so a new column is only accepted at the end.
     """
     options = dict(options or {})
     if format == "csv":
         options = {"header": "true", "inferSchema": "true", **options}
-    saved, last_mark = _saved_state(spark, state)
-    try:
-        # High-water mark of the files present now: the next run infers only files modified after it.
-        listing = spark.read.format("binaryFile").load(path).select("modificationTime")
-        mark = listing.agg(F.date_format(F.max("modificationTime"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).first()[0]
-    except Exception as exc:
-        # Nothing has landed yet.
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return saved or T.StructType([])
-    reader = spark.read.format(format).options(**options)
-    if last_mark:
-        reader = reader.option("modifiedAfter", last_mark)
+    reading = {k: v for k, v in options.items() if k != "inferSchema"}
+
+    def take(files: DataFrame, batch: int) -> None:
+        session = files.sparkSession
+        paths = [unquote(r[0]) for r in files.select("path").distinct().collect()]  # at most MAX_FILES_PER_BATCH
+        found = session.read.format(format).options(**options).load(paths).schema
+        schema = merge_schema(_saved_schema(session, state), found, positional=format == "csv")
+        rows = session.read.format(format).schema(schema).options(**reading).load(paths)
+        _with_file_lineage(rows).write.mode("overwrite").parquet(f"{target}/batch={batch}")
+        saved = session.createDataFrame([(json.dumps(schema.jsonValue()), batch)], "schema string, batch long")
+        saved.write.mode("append").json(state)
+
     try:
-        found = reader.load(path).schema
+        files = (
+            spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+            .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).option("maxFileAge", MAX_FILE_AGE).load(path).select("path")
+        )
     except Exception as exc:
-        # No file was modified since the previous run, so there is nothing to infer from.
-        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+        if "PATH_NOT_FOUND" not in str(exc):  # nothing has landed yet
             raise
-        found = T.StructType([])
-    schema = merge_schema(saved, found, positional=format == "csv")
-    if not schema.fields:
-        return schema
-    stream_options = {k: v for k, v in options.items() if k != "inferSchema"}
-    ingest_file_stream(spark, path, schema, target, checkpoint, format, options=stream_options)
-    spark.createDataFrame([(json.dumps(schema.jsonValue()), mark, mark)], "schema string, started string, run string").write.mode(
-        "append"
-    ).json(state)
-    return schema
+        return _saved_schema(spark, state) or T.StructType([])
+    query = files.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return _saved_schema(spark, state) or T.StructType([])
 
 
 def read_bronze(spark: SparkSession, target: str, columns: list[tuple[str, str]]) -> DataFrame:
-    """Bronze rows with ``columns`` (name, type) in order; columns no file has yet are NULL."""
-    df = spark.read.option("mergeSchema", "true").parquet(target)
-    return df.select([(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns])
+    """Bronze rows with ``columns`` (name, type) in order; columns no file has yet are NULL.
+
+    Batches of an evolving table may differ in their types, so they are read one by one and cast."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    listed = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop)
+    batches = [f"{target}/{s.getPath().getName()}" for s in listed if s.getPath().getName().startswith("batch=")]
+
+    def read(folder: str) -> DataFrame:
+        df = spark.read.parquet(folder)
+        return df.select([(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns])
+
+    return reduce(DataFrame.union, map(read, batches or [target]))
 
 
 def ingest_table_stream(spark: SparkSession, source: str, target: str, checkpoint: str, format: str = "parquet") -> None:
@@ -159,6 +162,7 @@ def ingest_table_stream(spark: SparkSession, source: str, target: str, checkpoin
     else:
         schema = spark.read.format(format).load(source).schema
         stream = (
-            spark.readStream.format(format).schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).load(source)
+            spark.readStream.format(format).schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+            .option("maxFileAge", MAX_FILE_AGE).load(source)
         )
     run_available(stream.withColumn("_ingestion_time", F.current_timestamp()), target, checkpoint)

@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_rows import data_dir
 from dimload.operators import dimensions as D
 from dimload.plans.inputs import EMPLOYEE_ATTRS, read_input
 

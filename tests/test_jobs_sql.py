@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import partial
+
 import pytest
 
-from conftest import data_dir, rows_of, same_bag
+from table_rows import data_dir, rows_of, same_bag
 from dimload.plans import catalogue, lines, medallion, reports, warehouse
 from dimload.plans.sql import reference_sql
 
+# The reference SQL stamps rows with this run time.
+AT = dt.datetime(2025, 1, 1)
+
 UNORDERED = [
     ("lookup_split_members", warehouse.lookup_split_members),
     ("changed_members", warehouse.changed_members),
@@ -21,14 +27,14 @@ UNORDERED = [
     ("employee_sheet_widths", lines.enforce_widths_redirect),
     ("expectation_counts", medallion.check_expectations_job),
     ("column_profiles", medallion.profile_columns_job),
-    ("quality_metrics", medallion.quality_metrics),
+    ("quality_metrics", partial(medallion.quality_metrics, at=AT)),
     ("mapping_issues", catalogue.audit_mapping_issues),
     ("mapping_warnings", catalogue.audit_mapping_warnings),
     ("audited_mappings", catalogue.audit_column_mappings),
     ("mapping_audit_summary", catalogue.audit_mapping_summary),
     ("appended_employees", warehouse.append_with_column_map),
-    ("gold_fact_sales", medallion.gold_fact_table),
-    ("silver_sales", medallion.silver_mapped_table),
+    ("gold_fact_sales", partial(medallion.gold_fact_table, at=AT)),
+    ("silver_sales", partial(medallion.silver_mapped_table, at=AT)),
     ("column_lineage", catalogue.trace_column_lineage),
     ("warehouse_counts", warehouse.load_warehouse),
     ("late_lines_by_shop_month", lines.late_lines_by_shop_month),

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
-from conftest import data_dir
+from table_rows import data_dir
 from dimload.operators.mappings import trace_lineage
 from dimload.plans.inputs import read_input
 from dimload.streaming import ingest_evolving, ingest_file_stream, ingest_table_stream, read_bronze
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 COLS = [
@@ -146,5 +148,33 @@ def test_evolving_csv_accepts_columns_only_at_the_end(spark):
     rows = read_bronze(spark, out, [("id", "double"), ("v", "string"), ("w", "double")]).collect()
     assert sorted(tuple(r) for r in rows) == [(1.0, "x", None), (2.0, "y", 3.5)]
     _write(f"{land}/d3/c.csv", "v,id\nz,3\n")
-    with pytest.raises(ValueError):
+    with pytest.raises(StreamingQueryException, match="do not extend the saved columns"):
         ingest_evolving(spark, f"{land}/*/*.csv", out, chk, state, format="csv")
+
+
+def test_streams_take_late_files_and_no_file_twice(spark):
+    root = tempfile.mkdtemp(prefix="dimload-late-")
+    day = 86_400
+    land = f"{root}/land"
+    for name, ingest in (("fixed", None), ("evolving", ingest_evolving)):
+        out, chk, state = f"{root}/{name}/out", f"{root}/{name}/chk", f"{root}/{name}/state"
+        folder = f"{land}/{name}"
+
+        def run():
+            if ingest:
+                ingest(spark, f"{folder}/*.json", out, chk, state)
+            else:
+                ingest_file_stream(spark, f"{folder}/*.json", SCHEMA, out, chk)
+
+        now = time.time()
+        _write(f"{folder}/a.json", '{"id": 9007199254740993, "v": 1.5}\n')
+        os.utime(f"{folder}/a.json", (now - 40 * day, now - 40 * day))
+        run()
+        _write(f"{folder}/b.json", '{"id": 2, "v": 2.5}\n')
+        run()
+        os.utime(f"{folder}/b.json", (now, now))
+        _write(f"{folder}/c.json", '{"id": 3, "v": 3.5, "note": "late"}\n')  # older than a week on arrival
+        os.utime(f"{folder}/c.json", (now - 20 * day, now - 20 * day))
+        run()
+        rows = read_bronze(spark, out, [("id", "bigint"), ("v", "double")]).collect()
+        assert sorted(r.id for r in rows) == [2, 3, 9007199254740993]

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_rows import data_dir
 from dimload.operators.dimensions import init_dimension
 from dimload.plans import medallion
 from dimload.plans.inputs import read_input

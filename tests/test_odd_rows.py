@@ -3,18 +3,24 @@ DuckDB statements, and the customer load fails as it must on a NULL country code
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import partial
+
 import duckdb
 import pytest
 
-from conftest import TABLES, data_dir, rows_of, same_bag
+from table_rows import TABLES, data_dir, rows_of, same_bag
 from dimload.plans import catalogue, lines, medallion, ods, reports, warehouse
 from dimload.plans.sql import reference_sql
 
+# The reference SQL stamps rows with this run time.
+AT = dt.datetime(2025, 1, 1)
+
 JOBS = [
     ("ods_sales", ods.load_ods_sales),
-    ("ods_sales_rejects", ods.ods_sales_rejects),
+    ("ods_sales_rejects", partial(ods.ods_sales_rejects, at=AT)),
     ("ods_employees", ods.load_ods_employees),
-    ("technical_rejects_log", ods.technical_rejects_log),
+    ("technical_rejects_log", partial(ods.technical_rejects_log, at=AT)),
     ("revenue_by_customer", reports.revenue_by_customer),
     ("ods_sales_by_order", warehouse.upsert_ods_sales),
     ("changed_members", warehouse.changed_members),
@@ -23,7 +29,7 @@ JOBS = [
     ("employee_dimension_as_of", warehouse.employee_dimension_as_of),
     ("sales_by_employee_country_year", warehouse.sales_by_employee_country_year),
     ("routed_sales_lines", lines.conditional_split_job),
-    ("quality_metrics", medallion.quality_metrics),
+    ("quality_metrics", partial(medallion.quality_metrics, at=AT)),
     ("audited_mappings", catalogue.audit_column_mappings),
     ("rejects_by_file", reports.rejects_by_file),
     ("employee_salary_history", warehouse.employee_salary_history),

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from table_rows import data_dir
 from dimload.plans import catalogue, ods, reports, warehouse
 from dimload.plans.inputs import read_input
 
@@ -53,16 +53,3 @@ def test_no_python_or_cartesian_in_plan(spark, name):
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(reports.revenue_by_customer_rows(read_input(spark, data_dir(), "sales_feed")))
     assert "ReadSchema: struct<OrderDate:string,ShipDate:string,CustomerAccountNumber:string,SubTotal:string,TotalCost:string>" in plan
-
-
-
-def test_spread_only_redistributes_thin_inputs(spark, tmp_path):
-    from dimload.plans.inputs import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = str(tmp_path / "wide")
-    spark.range(10_000).repartition(cores * 2).write.parquet(wide)
-    thin = str(tmp_path / "thin")
-    spark.range(10_000).coalesce(1).write.parquet(thin)
-    assert "RoundRobinPartitioning" not in _plan(spread(spark.read.parquet(wide)))
-    assert "RoundRobinPartitioning" in _plan(spread(spark.read.parquet(thin)))
