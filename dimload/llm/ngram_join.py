@@ -86,15 +86,17 @@ class PartKeys:
         salt = flat.mix(np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 32))
         empty = edges[2::2] == edges[:-1:2]
         keys = [flat.mix(whole[~empty] + salt[~empty])]
-        # If sets have only an empty part in common, each other part has one difference, which leaves one of its
-        # halves alone: some choice of halves from the next parts is common.
-        for part in np.flatnonzero(empty):
-            chosen = salt[part : part + 1] + np.uint64(1)
-            for step in range(1, min(4, parts)):
-                at = (part + step) % parts
+        # Sets may have only empty parts in common, k of them. The differences then leave at most k - 1 of the other
+        # parts with more than one, so one of the first k groups of parts has none such: each of its parts has a
+        # half in common. A set with n empty parts has keys for the halves of n groups.
+        width = 4 if parts >= 8 else max(1, parts // 2)
+        groups = min(int(empty.sum()), parts // width)
+        for group in range(groups):
+            chosen = salt[group : group + 1] + np.uint64(1)
+            for at in range(group * width, (group + 1) * width):
                 chosen = np.concatenate([flat.mix(chosen + halves[2 * at]), flat.mix(chosen * np.uint64(3) + halves[2 * at + 1])])
             keys.append(chosen)
-        if empty.sum() > 1:
+        if empty.sum() > groups:
             keys.append(flat.mix(np.array([size_class], np.uint64)))
         return np.concatenate(keys)
 
