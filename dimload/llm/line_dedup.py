@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dimload.session import ensure_checkpoint_dir
 
 #: Letters that are counted to leave out pairs early: an edit changes the counts by two at most.
-LETTERS = "etanirso"
+LETTERS = "etanirsohldcumpg"
 #: Bits of the table that tells most lines without a partner apart; 64 of them make a row, sent to every task.
 FILTER_BITS = 1 << 22
 
@@ -55,9 +55,10 @@ def _only_known(lines: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _far_apart(edits: int) -> Column:
-    """Whether the letter counts, one byte each in ``letters`` and ``other_letters``, rule a link out."""
-    byte = lambda c, i: F.shiftright(F.col(c), 8 * i).bitwiseAND(F.lit(127))
-    return reduce(Column.__add__, [F.abs(byte("letters", i) - byte("other_letters", i)) for i in range(len(LETTERS))]) > 2 * edits
+    """Whether the letter counts, kept modulo 16 in ``letters`` and ``other_letters``, rule a link out."""
+    count = lambda c, i: F.shiftright(F.col(c), 4 * i).bitwiseAND(F.lit(15))
+    gaps = [F.pmod(count("letters", i) - count("other_letters", i), F.lit(16)) for i in range(len(LETTERS))]
+    return reduce(Column.__add__, [F.least(gap, 16 - gap) for gap in gaps]) > 2 * edits
 
 
 def similar_lines(docs: DataFrame, edits: int = 2, min_length: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -67,8 +68,8 @@ def similar_lines(docs: DataFrame, edits: int = 2, min_length: int = 40, id_col:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     long = _lines(docs, id_col, text_col).filter(F.length("line") >= min_length)
-    count = lambda c: (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit("")))).cast("long").bitwiseAND(F.lit(127))
-    letters = reduce(Column.bitwiseOR, [F.shiftleft(count(c), 8 * i) for i, c in enumerate(LETTERS)])
+    count = lambda c: (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit("")))).cast("long").bitwiseAND(F.lit(15))
+    letters = reduce(Column.bitwiseOR, [F.shiftleft(count(c), 4 * i) for i, c in enumerate(LETTERS)])
     # Copies of a line meet here, with their keys instead of their text.
     lines = long.select("id", letters.alias("letters"), _keys(F.col("line"), edits).alias("keys")).groupBy("id").agg(
         F.first("letters").alias("letters"), F.first("keys").alias("keys")
