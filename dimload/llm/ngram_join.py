@@ -4,8 +4,8 @@ Two documents are linked if the Jaccard similarity of their sets reaches a thres
 between different sets is missed:
 
 1. Documents with equal sets are one class, of which only the smallest document goes on.
-2. A linked set has few n-grams that no other set has. Counting a hashed share of all n-grams is enough to leave
-   out every set with more of them; most documents end here.
+2. A linked set has few n-grams for itself. Of its n-grams with the lowest hashes, slightly more than that number
+   are counted, so some must be counted for another set as well; most documents have too few and end here.
 3. N-grams are put in one global order, the rarest first. Linked sets have one in common among the first few of
    each, and documents that share such an n-gram fall into one cluster.
 4. The sets of a cluster form a prefix tree. Each set walks down the tree, sharing the overlap with a common
@@ -30,8 +30,8 @@ from dimload.session import ensure_checkpoint_dir
 
 #: Sets and n-grams of a cluster that one block holds, about.
 BLOCK_SETS, BLOCK_GRAMS = 512, 400_000
-#: N-grams counted to find sets without links, as a multiple of the share that linked sets may have alone.
-COUNTED = 1.5
+#: N-grams counted to find sets without links, beyond those that a linked set may have alone and in percent of them.
+SURPLUS = 30
 #: Bytes of the table of which set holds which n-gram.
 TABLE_BYTES = 1 << 26
 
@@ -62,16 +62,17 @@ def set_sums(sets: list[np.ndarray]) -> list[np.ndarray]:
 def sets_with_company(rows: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``classes`` that share enough n-grams with others to be linked with any.
 
-    Linked sets have at most ``100 - percent`` percent of their n-grams for themselves. Only n-grams with a low hash
-    are counted, in all documents alike; a set with too many lone ones among these has too many in all.
+    A linked set has at most ``100 - percent`` percent of its n-grams for itself. If each set counts that many and a
+    surplus, lowest hashes first, linked sets count at least the smaller surplus of the two in common. The partner
+    has at least ``percent`` percent of a set's size, which bounds its surplus.
     """
-    limit = np.uint64(min(COUNTED * (100 - percent) / 100, 1) * (2**32 - 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, bounds in flat.text_slices(batch.column(1)):
                 sets = gram_sets(data, bounds, width)
-                chosen = [s[flat.mix(s) >> np.uint64(32) <= limit] for s in sets]
+                alone = [len(s) * (100 - percent) // 100 for s in sets]
+                chosen = [s[: n + n * SURPLUS // 100 + 1] for s, n in zip(sets, alone, strict=True)]
                 owners = np.repeat(set_sums(sets)[0], [len(s) for s in chosen])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(owners)], ["gram", "owner"])
 
@@ -79,19 +80,25 @@ def sets_with_company(rows: DataFrame, classes: DataFrame, width: int, percent:
         rows.mapInArrow(count, "gram long, owner long").groupBy("gram").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
         .filter("owner = last").groupBy("owner").agg(F.count(F.lit(1)).alias("lone"))
     )
-    return classes.join(lone, F.col("sum1") == F.col("owner"), "left").filter(100 * (F.col("n") - F.coalesce("lone", F.lit(0))) >= percent * F.col("n"))
+    alone = f"n * {100 - percent} div 100"
+    counted = F.expr(f"least(n, {alone} + ({alone}) * {SURPLUS} div 100 + 1)")
+    common = F.expr(f"((n * {percent} + 99) div 100 * {100 - percent} div 100) * {SURPLUS} div 100 + 1")
+    return classes.join(lone, F.col("sum1") == F.col("owner"), "left").filter(counted - F.coalesce("lone", F.lit(0)) >= common)
 
 
 def rare_grams(sets: DataFrame, percent: int) -> DataFrame:
     """``node, gram``: the rarest n-grams of each set, so many that linked sets have one of them in common.
 
-    N-grams of one set alone come first in the order, and are left out as they join nothing.
+    N-grams of one set alone come first in the order, and are left out as they join nothing. Others are ordered by
+    the power of two below their number of holders, then by hash; both together are one number.
     """
     grams = sets.select("node", "sum1", "n", F.explode("grams").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    ordered = grams.join(shared, "gram").groupBy("node", "sum1", "n").agg(F.sort_array(F.collect_set(F.struct("holders", "gram"))).alias("grams"))
+    rarity = F.shiftleft(F.floor(F.log2(F.count(F.lit(1)))).cast("long"), 57)
+    shared = grams.groupBy("gram").agg(rarity.alias("rarity")).filter("rarity > 0")
+    place = F.col("rarity").bitwiseOR(F.shiftrightunsigned("gram", 7))
+    ordered = grams.join(shared, "gram").groupBy("node", "sum1", "n").agg(F.sort_array(F.collect_set(place)).alias("grams"))
     first = F.expr(f"cast(size(grams) - (n * {percent} + 99) div 100 + 1 as int)")
-    return ordered.withColumn("first", first).filter("first > 0").select("node", F.explode(F.slice("grams", F.lit(1), F.col("first"))["gram"]).alias("gram"))
+    return ordered.withColumn("first", first).filter("first > 0").select("node", F.explode(F.slice("grams", F.lit(1), F.col("first"))).alias("gram"))
 
 
 class PrefixTree:
@@ -182,7 +189,7 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, id_col: s
                     [batch.column(0).slice(begin, end - begin), pa.array([len(s) for s in found], pa.int64()), pa.array(set_sums(found)[0]), grams], ["node", "n", "sum1", "grams"]
                 )
 
-    candidates = sets_with_company(rows, classes, width, percent).select(F.col("first").alias("node")).filter("node is not null").distinct()
+    candidates = sets_with_company(rows, classes, width, percent).select(F.col("first").alias("node")).filter("node is not null").distinct().checkpoint()
     sets = (
         rows.join(candidates, F.col("id") == F.col("node"), "left_semi")
         .mapInArrow(collect, f"node {id_type}, n long, sum1 long, grams array<long>").filter("n > 0").checkpoint()
