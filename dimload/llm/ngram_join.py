@@ -4,13 +4,13 @@ Two documents are linked if the Jaccard similarity of their sets reaches a thres
 between different sets is missed:
 
 1. Documents with equal sets are one class, of which only the smallest document goes on.
-2. A linked set has few n-grams for itself. Of its n-grams with the lowest hashes, slightly more than that number
-   are counted, so some must be counted for another set as well; most documents have too few and end here.
-3. N-grams are put in one global order, the rarest first. Linked sets have one in common among the first few of
-   each, and documents that share such an n-gram fall into one cluster.
+2. Every set is cut by hash range into more parts than linked sets can have differences, so linked sets have
+   a part in common. Documents that share a part fall into one cluster; most documents share none.
+3. Passages that many documents quote can tie them into a large cluster. There, n-grams are put in one global order,
+   the rarest first. Linked sets have one in common among the first few of each, which gives finer clusters.
 4. The sets of a cluster form a prefix tree. Each set walks down the tree, sharing the overlap with a common
-   beginning, and leaves a subtree when what is left of its sets can't reach the threshold. Large clusters are
-   dealt out as pairs of blocks.
+   beginning, and leaves a subtree when what is left of its sets can't reach the threshold. Clusters that are still
+   large are dealt out as pairs of blocks.
 5. Links and classes give the connected groups.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimload.llm import flat
@@ -30,8 +30,8 @@ from dimload.session import ensure_checkpoint_dir
 
 #: Sets and n-grams of a cluster that one block holds, about.
 BLOCK_SETS, BLOCK_GRAMS = 512, 400_000
-#: N-grams counted to find sets without links, beyond those that a linked set may have alone and in percent of them.
-SURPLUS = 30
+#: Keys that a task collects to merge equal ones.
+TASK_KEYS = 1_000_000
 #: Bytes of the table of which set holds which n-gram.
 TABLE_BYTES = 1 << 26
 
@@ -59,31 +59,53 @@ def set_sums(sets: list[np.ndarray]) -> list[np.ndarray]:
     return [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for f in (flat.mix, lambda s: flat.mix(~s))]
 
 
-def sets_with_company(rows: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``classes`` that share enough n-grams with others to be linked with any.
+class PartKeys:
+    """Keys of the parts of a set, such that linked sets have a key in common.
 
-    A linked set has at most ``100 - percent`` percent of its n-grams for itself. If each set counts that many and a
-    surplus, lowest hashes first, linked sets count at least the smaller surplus of the two in common. The partner
-    has at least ``percent`` percent of a set's size, which bounds its surplus.
+    Sizes are divided into classes so narrow that linked sets are in the same class or in neighbouring ones. A
+    set is cut for its own class and for the next larger one. ``percent`` is the threshold.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, bounds in flat.text_slices(batch.column(1)):
-                sets = gram_sets(data, bounds, width)
-                alone = [len(s) * (100 - percent) // 100 for s in sets]
-                chosen = [s[: n + n * SURPLUS // 100 + 1] for s, n in zip(sets, alone, strict=True)]
-                owners = np.repeat(set_sums(sets)[0], [len(s) for s in chosen])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(owners)], ["gram", "owner"])
-
-    lone = (
-        rows.mapInArrow(count, "gram long, owner long").groupBy("gram").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
-        .filter("owner = last").groupBy("owner").agg(F.count(F.lit(1)).alias("lone"))
-    )
-    alone = f"n * {100 - percent} div 100"
-    counted = F.expr(f"least(n, {alone} + ({alone}) * {SURPLUS} div 100 + 1)")
-    common = F.expr(f"((n * {percent} + 99) div 100 * {100 - percent} div 100) * {SURPLUS} div 100 + 1")
-    return classes.join(lone, F.col("sum1") == F.col("owner"), "left").filter(counted - F.coalesce("lone", F.lit(0)) >= common)
+    def __init__(self, percent: int):
+        self.percent, self.tops = percent, [0, 1]
+
+    def _class(self, size: int) -> int:
+        while self.tops[-2] < size:
+            top = self.tops[-1]
+            self.tops.append(max(top + 1, -(-top * 100 // self.percent)))
+        return int(np.searchsorted(self.tops, size))
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        own = self._class(len(grams))
+        return np.concatenate([self._cut(grams, own), self._cut(grams, own + 1)])
+
+    def _cut(self, grams: np.ndarray, size_class: int) -> np.ndarray:
+        differences = 2 * self.tops[size_class] * (100 - self.percent) // (100 + self.percent)
+        if not differences:  # only equal sets are linked
+            return np.zeros(0, np.uint64)
+        parts = differences + 1
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(flat.mix(grams))])
+        # Halves of parts as well: a part that is empty in both sets needs them below.
+        limits = (np.arange(2 * parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(2 * parts)
+        edges = np.searchsorted(grams >> np.uint64(32), limits)
+        halves = flat.mix(sums[edges[1:]] - sums[edges[:-1]])
+        whole = flat.mix(sums[edges[2::2]] - sums[edges[:-1:2]])
+        salt = flat.mix(np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 32))
+        empty = edges[2::2] == edges[:-1:2]
+        keys = [flat.mix(whole[~empty] + salt[~empty])]
+        # Sets may have only empty parts in common, k of them. The differences then leave at most k - 1 of the other
+        # parts with more than one, so one of the first k groups of parts has none such: each of its parts has a
+        # half in common. A set with n empty parts has keys for the halves of n groups.
+        width = 4 if parts >= 8 else max(1, parts // 2)
+        groups = min(int(empty.sum()), parts // width)
+        for group in range(groups):
+            chosen = salt[group : group + 1] + np.uint64(1)
+            for at in range(group * width, (group + 1) * width):
+                chosen = np.concatenate([flat.mix(chosen + halves[2 * at]), flat.mix(chosen * np.uint64(3) + halves[2 * at + 1])])
+            keys.append(chosen)
+        if empty.sum() > groups:
+            keys.append(flat.mix(np.array([size_class], np.uint64)))
+        return np.concatenate(keys)
 
 
 def rare_grams(sets: DataFrame, percent: int) -> DataFrame:
@@ -101,6 +123,16 @@ def rare_grams(sets: DataFrame, percent: int) -> DataFrame:
     return ordered.withColumn("first", first).filter("first > 0").select("node", F.explode(F.slice("grams", F.lit(1), F.col("first"))).alias("gram"))
 
 
+def deal_blocks(members: DataFrame) -> DataFrame:
+    """``node, component, blocks, block`` from ``node, component, n``: cut each cluster into blocks of bounded size.
+    Clusters of one set are left out."""
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("grams")).filter("sets > 1")
+    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("grams") / BLOCK_GRAMS)).cast("int")
+    return members.join(sizes.select("component", blocks.alias("blocks")), "component").select(
+        "node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
+    ).distinct()
+
+
 class PrefixTree:
     """Sets of numbered n-grams in lexicographic order; a node is a range of sets with a common beginning."""
 
@@ -180,33 +212,59 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, id_col: s
     measured = rows.mapInArrow(measure, f"id {id_type}, n long, sum1 long, sum2 long").checkpoint()
     classes = measured.filter("n > 0").groupBy("n", "sum1", "sum2").agg(F.min("id").alias("first")).checkpoint()
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_keys(ids: pa.Array, keys: np.ndarray) -> pa.RecordBatch:
+        """One row for each key, however many documents of the task share it; further documents are tied to
+        the first one by a key of their own."""
+        order = np.argsort(keys, kind="stable")
+        again = np.r_[False, keys[order][1:] == keys[order][:-1]]
+        lead = order[np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))]
+        pairs = np.unique(np.column_stack([lead[again], order[again]]), axis=0)
+        tied = flat.mix(keys[pairs[:, 1]] + flat.mix(pairs[:, 1].astype(np.uint64)))
+        places = np.concatenate([order[~again], pairs[:, 0], pairs[:, 1]])
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(places)), pa.array(np.concatenate([keys[order[~again]], tied, tied]).view(np.int64))], ["id", "key"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, ids, keys, count = PartKeys(percent), [], [], 0
         for batch in batches:
             for begin, end, data, bounds in flat.text_slices(batch.column(1)):
+                own = [parts.of(s) if len(s) else s for s in gram_sets(data, bounds, width)]
+                ids.append(batch.column(0).take(pa.array(np.repeat(np.arange(begin, end), [len(k) for k in own]))))
+                keys += own
+                count += sum(map(len, own))
+                if count >= TASK_KEYS:
+                    yield merge_keys(pa.concat_arrays(ids), np.concatenate(keys))
+                    ids, keys, count = [], [], 0
+        if count:
+            yield merge_keys(pa.concat_arrays(ids), np.concatenate(keys))
+
+    shared = rows.filter("id is not null").mapInArrow(cut, f"id {id_type}, key long")
+    near = shared.withColumn("low", F.min("id").over(Window.partitionBy("key"))).filter("id != low").select(F.col("id").alias("a"), F.col("low").alias("b"))
+    clusters = connected_components(near)
+
+    members = deal_blocks(clusters.join(classes.select(F.col("first").alias("node"), "n"), "node"))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end, data, bounds in flat.text_slices(batch.column(4)):
                 found = gram_sets(data, bounds, width)
                 grams = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), pa.array(np.concatenate(found).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(begin, end - begin), pa.array([len(s) for s in found], pa.int64()), pa.array(set_sums(found)[0]), grams], ["node", "n", "sum1", "grams"]
+                    [*(batch.column(i).slice(begin, end - begin) for i in range(4)), pa.array([len(s) for s in found], pa.int64()), pa.array(set_sums(found)[0]), grams],
+                    ["node", "component", "blocks", "block", "n", "sum1", "grams"],
                 )
 
-    candidates = sets_with_company(rows, classes, width, percent).select(F.col("first").alias("node")).filter("node is not null").distinct().checkpoint()
     sets = (
-        rows.join(candidates, F.col("id") == F.col("node"), "left_semi")
-        .mapInArrow(collect, f"node {id_type}, n long, sum1 long, grams array<long>").filter("n > 0").checkpoint()
+        rows.join(members, F.col("id") == F.col("node")).select("node", "component", "blocks", "block", "text")
+        .mapInArrow(collect, f"node {id_type}, component {id_type}, blocks int, block int, n long, sum1 long, grams array<long>").filter("n > 0").checkpoint()
     )
-    keys = rare_grams(sets, percent).checkpoint()
+    large = sets.filter("blocks > 1")
+    keys = rare_grams(large, percent).checkpoint()
     lowest = keys.groupBy("gram").agg(F.min("node").alias("low"))
-    clusters = connected_components(keys.join(lowest, "gram").select(F.col("node").alias("a"), F.col("low").alias("b")))
-
-    members = clusters.join(sets.select("node", "n"), "node")
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("grams")).filter("sets > 1")
-    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("grams") / BLOCK_GRAMS)).cast("int")
-    members = members.join(sizes.select("component", blocks.alias("blocks")), "component").select(
-        "node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
-    )
-
+    finer = connected_components(keys.join(lowest, "gram").select(F.col("node").alias("a"), F.col("low").alias("b")))
+    finer = deal_blocks(finer.join(large.select("node", "n"), "node"))
+    columns = ["node", "sum1", "grams", "component", "blocks", "block"]
     dealt = (
-        sets.select("node", "sum1", "grams").join(members.distinct(), "node")
+        sets.filter("blocks = 1").select(columns).union(large.select("node", "sum1", "grams").join(finer, "node").select(columns))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("node", "sum1", "grams", "component", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
     )
