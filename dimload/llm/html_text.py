@@ -20,40 +20,48 @@ from dimload.llm.flat import text_slices
 
 #: Elements without content, which are never closed.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Elements whose content isn't part of the article.
+#: Elements whose content is never part of an article.
 DROPPED = {
-    "aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "math", "menu", "nav", "noscript",
-    "object", "script", "select", "style", "svg", "template", "textarea", "title",
+    "button", "dialog", "head", "iframe", "math", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title",
 }
+#: Elements beside the article, unless they hold it.
+BESIDE = {"aside", "footer", "form", "header", "menu", "nav"}
 #: Elements that run on within a line.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-#: Words in the class, id or role of an element that isn't part of the article.
-ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav\w*|"
-    r"newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+_ASIDE = (
+    r"(?:ads?|advert[^\W_]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav[^\W_]*|"
+    r"newsletter|notices?|popup|promo[^\W_]*|related|replies|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe|toolbar|widget)"
 )
+_PLACE = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|container|entry|form|global|icons?|inner|items?|left|links?|list|main|outer|page|posts?|"
+    r"primary|right|secondary|section|signup|site|slot|sticky|stories|text|top|unit|wrap|wrapper|\d+)"
+)
+#: A class, id or role of an element beside the article: such words alone or with a place or kind, as in ``sidebar-right``.
+#: Names that say more, as ``no-sidebar`` or ``has-comments``, describe the page around it.
+ASIDE = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_ASIDE}(?:[_-]+(?:{_ASIDE}|{_PLACE}))*(?!\S)", re.IGNORECASE)
 CONTENT = {"article", "main"}
 SMOOTHING = 1.0
+#: What becomes of the text in an element. An article inside an element beside the article, or with such a name, is in doubt.
+KEPT, DOUBTFUL, ASIDE_TEXT, NEVER = range(4)
 
 
 class BlockReader(HTMLParser):
-    """Collects the blocks of a page: text, number of tags, and the container that holds them."""
+    """Collects the blocks of a page: text, number of tags, the container that holds them, and whether they are in doubt."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # element, dropped, container
+        self.blocks: list[tuple[str, int, int, bool]] = []
+        self.open: list[tuple[str, int, int]] = [("", KEPT, 0)]  # element, what becomes of its text, container
         self.parts: list[str] = []
         self.tags = self.seen = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.tags, self.open[-1][2]))
+            self.blocks.append((text, self.tags, self.open[-1][2], self.open[-1][1] == DOUBTFUL))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -66,16 +74,21 @@ class BlockReader(HTMLParser):
             return
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
-        _, dropped, container = self.open[-1]
+        _, state, container = self.open[-1]
         self.seen += 1
-        if not dropped:
+        if tag in DROPPED:
+            state = NEVER
+        elif state < ASIDE_TEXT:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            dropped = tag in DROPPED or bool(names) and tag not in ("html", "body") and bool(ASIDE.search(names))
+            if tag in BESIDE or names and tag not in ("html", "body") and ASIDE.search(names):
+                state = ASIDE_TEXT
+        if tag in CONTENT and state == ASIDE_TEXT:
+            state = DOUBTFUL
         if tag in CONTENT and container >= 0:
             container = -self.seen  # what lies deeper belongs to it as well
         elif tag not in INLINE and tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6") and container >= 0:
             container = self.seen
-        self.open.append((tag, dropped, container))
+        self.open.append((tag, state, container))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -92,7 +105,7 @@ class BlockReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        if self.open[-1][1] < ASIDE_TEXT:
             self.parts.append(data)
 
 
@@ -114,15 +127,19 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    if not reader.blocks:
+    # Comments and teasers are often articles too: those in doubt count only if the page has no other and less text elsewhere.
+    size = lambda doubtful: sum(len(text) for text, _, _, doubt in reader.blocks if doubt == doubtful)
+    doubtful = size(True) > size(False) and not any(c < 0 and not doubt for _, _, c, doubt in reader.blocks)
+    blocks = [block[:3] for block in reader.blocks if block[3] == doubtful]
+    if not blocks:
         return ""
-    ratio = np.array([len(text) / (tags + 1) for text, tags, _ in reader.blocks])
+    ratio = np.array([len(text) / (tags + 1) for text, tags, _ in blocks])
     reach = np.arange(-3, 4)
     kernel = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), kernel / kernel.sum(), "valid")
-    dense = {c for (_, _, c), x in zip(reader.blocks, smooth, strict=True) if x >= content_threshold(smooth)}
+    dense = {c for (_, _, c), x in zip(blocks, smooth, strict=True) if x >= content_threshold(smooth)}
     marked = {c for c in dense if c < 0}
-    return " ".join(text for text, _, c in reader.blocks if c in (marked or dense))
+    return " ".join(text for text, _, c in blocks if c in (marked or dense))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from dimload.llm import flat
 from dimload.llm.bpe import encode_documents
-from dimload.llm.html_text import extract_text
+from dimload.llm.html_text import extract_text, main_text
 from dimload.llm.quality_gam import fit_additive, score_documents, train_additive
 from dimload.llm.quality_rules import judge_documents, keep_good_documents, train_ngram_model
 from dimload.llm.text_stats import SYMBOLS, base_counts
@@ -138,3 +138,24 @@ PAGE = """<html><head><title>t</title><style>p{}</style><script>var x = "</p>";<
 def test_main_text(spark, html, text):
     pages = spark.createDataFrame([(1, "old", html)], "page_id long, text string, html string")
     assert extract_text(pages).collect()[0].asDict() == {"page_id": 1, "text": text}
+
+
+STORY = "<p>The old mill stood by the river for two hundred years.<p>Then it burned down."
+
+
+@pytest.mark.parametrize(
+    "before,after",
+    [
+        ('<div class="content-area no-sidebar">', "</div>"), ('<div class="layout with-sidebar-right"><article>', "</article></div>"),
+        ('<article class="post has-comments">', "</article>"), ('<div id="sidebar"><main>', "</main></div>"), ("<form><article>", "</article></form>"),
+        ("<article>", '</article><ol class="comment-list"><li><article class="comment">A reader answers at length, and longer than the story '
+         "itself, that the mill was never old, nor by the river, nor burned down.</article></ol>"),
+    ],
+)
+def test_wrappers_named_after_page_parts_keep_the_article(before, after):
+    assert main_text(f"<body>{before}{STORY}{after}") == "The old mill stood by the river for two hundred years. Then it burned down."
+
+
+@pytest.mark.parametrize("name", ["sidebar-right", "site-footer", "cookie-notice", "x related_posts", "ad"])
+def test_parts_beside_the_article_are_left_out(name):
+    assert main_text(f'<div>{STORY}</div><div class="{name}">Other words, of no use to anyone who reads the story.</div>').endswith("down.")
