@@ -2,7 +2,8 @@
 
 A parser turns each page into blocks, the lines of the page as a reader sees them. The ratio of text to tags of
 the blocks is smoothed along the page, and a threshold between its high and low values tells which blocks
-belong to the content. Their containers give the region of the page that is returned.
+belong to the content. The smallest element that holds them is returned whole, so short items, cells and quotes
+between long paragraphs stay.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ class BlockReader(HTMLParser):
         self.open: list[tuple[str, int, int]] = [("", KEPT, 0)]  # element, what becomes of its text, container
         self.parts: list[str] = []
         self.tags = self.seen = 0
+        #: For each container the one around it; outer ones come first and have smaller numbers.
+        self.parents: dict[int, int] = {0: 0}
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -84,10 +87,9 @@ class BlockReader(HTMLParser):
                 state = ASIDE_TEXT
         if tag in CONTENT and state == ASIDE_TEXT:
             state = DOUBTFUL
-        if tag in CONTENT and container >= 0:
-            container = -self.seen  # what lies deeper belongs to it as well
-        elif tag not in INLINE and tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6") and container >= 0:
-            container = self.seen
+        if container >= 0 and tag not in INLINE and tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
+            self.parents[self.seen] = container
+            container = -self.seen if tag in CONTENT else self.seen  # what lies deeper in an article belongs to it as well
         self.open.append((tag, state, container))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -121,6 +123,19 @@ def content_threshold(values: np.ndarray) -> float:
     return min(cut, float(values.max()))
 
 
+def common_region(dense: set[int], parents: dict[int, int]) -> set[int]:
+    """The smallest container that holds all of ``dense``, with all containers in it."""
+    # Containers are numbered in page order, so what holds the first and the last holds all.
+    top, last = min(dense), max(dense)
+    while top != last:
+        top, last = min(top, last), parents[max(top, last)]
+    region = {top}
+    for container, around in parents.items():
+        if around in region:
+            region.add(container)
+    return region
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, with one space between each two."""
     reader = BlockReader()
@@ -137,9 +152,15 @@ def main_text(html: str) -> str:
     reach = np.arange(-3, 4)
     kernel = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), kernel / kernel.sum(), "valid")
-    dense = {c for (_, _, c), x in zip(blocks, smooth, strict=True) if x >= content_threshold(smooth)}
+    cut = content_threshold(smooth)
+    dense = {c for (_, _, c), x in zip(blocks, smooth, strict=True) if x >= cut}
     marked = {c for c in dense if c < 0}
-    return " ".join(text for text, _, c in blocks if c in (marked or dense))
+    if marked:
+        return " ".join(text for text, _, c in blocks if c in marked)
+    # A short block beside a long one is dense by its neighbour alone, which must not widen the region.
+    own = {c for (_, _, c), x, y in zip(blocks, smooth, ratio, strict=True) if min(x, y) >= cut}
+    region = dense | common_region({abs(c) for c in own or dense}, reader.parents)
+    return " ".join(text for text, _, c in blocks if abs(c) in region)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -159,3 +159,15 @@ def test_wrappers_named_after_page_parts_keep_the_article(before, after):
 @pytest.mark.parametrize("name", ["sidebar-right", "site-footer", "cookie-notice", "x related_posts", "ad"])
 def test_parts_beside_the_article_are_left_out(name):
     assert main_text(f'<div>{STORY}</div><div class="{name}">Other words, of no use to anyone who reads the story.</div>').endswith("down.")
+
+
+def test_short_parts_between_paragraphs_stay_without_an_article_element():
+    long = ["The river ran past the mill, and nobody knew for how long it had done so. " * 4 + f"Part {i}." for i in range(4)]
+    items = [f"A short item, number {i}" for i in range(5)]
+    parts = [f"<p>{long[0]}", "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>", f"<p>{long[1]}"]
+    parts += ["<div><table><tr><td>one<td>two</table></div>", f"<div><p>{long[2]}</div>", "<blockquote>So it was.</blockquote>", f"<div><p>{long[3]}</div>"]
+    links = "<div>" + "".join(f"<div><a href=/{i}>Link {i}</a></div>" for i in range(6)) + "</div>"
+    page = f"<body><div>{links}<div>{''.join(parts)}</div>{links}</div>"
+    text = main_text(page)
+    assert " ".join([long[0], *items, long[1], "one two", long[2], "So it was.", long[3]]) in text
+    assert "Link 3" not in text
