@@ -73,7 +73,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the sentences of passages that an earlier document, or an earlier place, has."""
+    """Each document without the passages that an earlier document, or an earlier place, has."""
     return spans.drop_repeats(table(spark, folder, "documents"))
 
 

@@ -105,6 +105,29 @@ def test_repeated_passages_stay_once(spark):
     }
 
 
+def test_passages_that_begin_and_end_within_sentences_are_removed(spark):
+    rng = random.Random(6)
+    shared = [_words(rng, n).split() for n in (49, 50, 51, 80, 130)]
+    rows = []
+    for i in range(40):
+        words = _words(rng, rng.randint(1, 30)).split()
+        for _ in range(rng.randint(0, 3)):
+            part = rng.choice(shared)
+            cut = rng.choice([0, 0, rng.randrange(30)])
+            words += part[cut:] + _words(rng, rng.randint(1, 30)).split()
+        rows.append((i, " ".join(words)))
+    seen, want = set(), {}
+    for i, text in rows:
+        words = text.split()
+        windows = [tuple(words[k : k + 50]) for k in range(len(words) - 49)]
+        gone = {k + j for k, w in enumerate(windows) if w in seen or w in windows[:k] for j in range(50)}
+        seen.update(windows)
+        want[i] = [w for k, w in enumerate(words) if k not in gone]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.text.split() for r in drop_repeats(docs).collect()} == want
+    assert sum(map(len, want.values())) < sum(len(t.split()) for _, t in rows)
+
+
 def _distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
