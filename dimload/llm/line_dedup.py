@@ -3,7 +3,8 @@
 Two lines are linked if few edits turn one into the other. A line is cut into one segment more than edits are
 allowed, so one segment of either line occurs unchanged in the other, at a place that the edits can shift only
 so far. An index of segments by line length is probed with the substrings at those places; the pairs found are
-checked with an edit distance that gives up beyond the allowed number. Everything is DataFrame operations.
+checked with an edit distance that gives up beyond the allowed number. Short lines, whose segments would be common
+words, may differ by one edit; they meet by what is left without one character. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from dimload.session import ensure_checkpoint_dir
 
 #: Letters that are counted to leave out pairs early: an edit changes the counts by two at most.
 LETTERS = "etanirsohldcumpg"
+#: Characters of the shortest lines that may differ; in shorter ones an edit makes another word or number.
+SHORT_LENGTH = 15
 #: Bits of the table that tells most lines without a partner apart; 64 of them make a row, sent to every task.
 FILTER_BITS = 1 << 22
 
@@ -64,7 +67,7 @@ def _far_apart(edits: int) -> Column:
 def similar_lines(docs: DataFrame, edits: int = 2, min_length: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pairs of different lines within ``edits`` edits of each other: ``id, other`` (hashes) and ``line, other_line``.
 
-    Only lines of at least ``min_length`` characters are compared; shorter ones are too easily a few edits apart.
+    Only lines of at least ``min_length`` characters are compared; for shorter ones see :func:`similar_short_lines`.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     long = _lines(docs, id_col, text_col).filter(F.length("line") >= min_length)
@@ -88,9 +91,22 @@ def similar_lines(docs: DataFrame, edits: int = 2, min_length: int = 40, id_col:
     )
 
 
+def similar_short_lines(docs: DataFrame, max_length: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Pairs ``id, other`` (hashes) of different lines of ``SHORT_LENGTH`` to ``max_length`` characters, one edit apart."""
+    short = _lines(docs, id_col, text_col).filter(F.length("line").between(SHORT_LENGTH, max_length)).groupBy("id").agg(F.first("line").alias("line"))
+    # The whole line at 0, then the line without its first, second, ... character.
+    rest = lambda i: F.xxhash64(F.when(i == 0, F.col("line")).otherwise(F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, F.length("line")))))
+    keys = short.select("id", F.posexplode(F.transform(F.sequence(F.lit(0), F.length("line")), rest)).alias("at", "key"))
+    others = keys.select(F.col("id").alias("other"), F.col("at").alias("other_at"), "key")
+    # Equal rests are one edit apart if the same place was left out, or nothing in one of the lines.
+    one_edit = (F.col("at") == F.col("other_at")) | (F.col("at") == 0) | (F.col("other_at") == 0)
+    return keys.join(others, "key").filter((F.col("id") != F.col("other")) & one_edit).select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each document ``n_lines`` (with a character other than white space) and ``dropped``, the numbers of
-    the lines, counted from 0, that repeat an earlier line exactly or nearly.
+    the lines, counted from 0, that repeat an earlier line exactly or nearly: within ``edits`` edits from ``min_length``
+    characters on, within one edit from ``SHORT_LENGTH`` on.
 
     Different lines come in the order of the smallest document that has them, then of their hashes; of linked
     lines only the first is no repeat. An equal line stays once, in the smallest document that has it and at its
@@ -101,6 +117,8 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 40, id_col
     places = _lines(docs, id_col, text_col).groupBy("doc", "id").agg(F.sort_array(F.collect_list("line_no")).alias("places")).checkpoint()
     owners = places.groupBy("id").agg(F.min("doc").alias("owner")).checkpoint()
     pairs = similar_lines(docs, edits, min_length, id_col, text_col).select("id", "other")
+    if edits:
+        pairs = pairs.union(similar_short_lines(docs, min_length, id_col, text_col))
     order = lambda doc, line: F.struct(F.col(doc).isNull(), F.col(doc), F.col(line))
     later = (
         pairs.join(owners, "id").join(owners.select(F.col("id").alias("other"), F.col("owner").alias("other_owner")), "other")

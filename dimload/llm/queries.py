@@ -83,5 +83,5 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of each document that repeat a line of an earlier one, exactly or within two edits."""
+    """Lines of each document that repeat a line of an earlier one, exactly or within two edits (one below 40 characters, none below 15)."""
     return line_dedup.repeated_lines(table(spark, folder, "documents"))

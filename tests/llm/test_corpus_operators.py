@@ -154,6 +154,24 @@ def test_similar_lines_miss_no_pair(spark, edits):
     assert got == {(a, b) for i, a in enumerate(long) for b in long[i + 1 :] if _distance(a, b) <= edits}
 
 
+def test_short_lines_one_edit_apart_are_dropped(spark):
+    rng = random.Random(4)
+    lines = {"x" * n for n in range(13, 20)}
+    for base in [_words(rng, 8)[:n] for n in (15, 16, 24, 39, 40)] * 12:
+        line = list(base)
+        for _ in range(rng.randint(0, 2)):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "é"])
+        lines.add("".join(line))
+    docs = spark.createDataFrame(list(enumerate(sorted(lines))), "doc_id long, text string")
+    ids = {r.id: r.line for r in line_dedup._lines(docs, "doc_id", "text").collect()}
+    got = {tuple(sorted((ids[r.id], ids[r.other]))) for r in line_dedup.similar_short_lines(docs).collect()}
+    short = sorted(x for x in lines if 15 <= len(x) <= 40)
+    assert got == {(a, b) for i, a in enumerate(short) for b in short[i + 1 :] if _distance(a, b) <= 1}
+    docs = spark.createDataFrame([(1, "A line of few words."), (2, "A line, of few words.\nPage 1"), (3, "Page 2")], "doc_id long, text string")
+    assert {r.doc_id: r.dropped for r in line_dedup.repeated_lines(docs).collect()} == {1: [], 2: [0], 3: []}
+
+
 def test_repeated_lines_are_dropped(spark):
     line = "this line is long enough to be compared with others"
     rows = [(1, f"{line}\nshort\n\nshort"), (2, f"{line}!\nshort\nnew"), (3, None), (4, ""), (None, f"own\n{line}")]
