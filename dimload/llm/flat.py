@@ -38,7 +38,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string array into row ranges of bounded size: (first row, end row, bytes, bounds).
 
     A null text counts as empty.
@@ -51,7 +51,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(values, np.uint8) if values is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
         end = min(end, len(texts))
         yield row, end, data[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row]
         row = end

@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimload.llm import bpe, exact_dedup, html_text, line_dedup, mixing, ngram_join, quality_gam, quality_rules, spans, token_counts
+from dimload.llm import (
+    bpe,
+    context_mixing,
+    exact_dedup,
+    html_text,
+    line_dedup,
+    mixing,
+    ngram_join,
+    prefix_tree,
+    quality_gam,
+    quality_rules,
+    spans,
+    token_counts,
+    vector_codes,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +99,26 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document that repeat a line of an earlier one, exactly or within two edits (one below 40 characters, none below 15)."""
     return line_dedup.repeated_lines(table(spark, folder, "documents"))
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Every common beginning of conversations, with what processing it once saves."""
+    paths = prefix_tree.conversation_paths(table(spark, folder, "conversations"), family=20, longest=4)
+    return prefix_tree.prefix_tree(paths)
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a model that never saw the held-out fifth."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = context_mixing.learn_language(documents, ~held_out)
+    return context_mixing.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte"
+    )
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for each vector, its error, and a digest of the codebooks."""
+    coded, books = vector_codes.encode_vectors(table(spark, folder, "embeddings"), parts=4, entries=256, rounds=4, scale=1024)
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.select("vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
