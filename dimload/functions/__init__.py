@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,15 +46,24 @@ def date_shape(fmt: str) -> str:
     return "^" + "".join("[0-9]" if ch.isalpha() else re.escape(ch) for ch in fmt) + r"\z"
 
 
-def parse_date(c: ColumnOrName, fmt: str = "dd/MM/yyyy") -> Column:
-    """Text in exactly the shape of ``fmt`` naming a real calendar day, as a date; otherwise NULL."""
+def parse_date(c: ColumnOrName, formats: str | Sequence[str] = "dd/MM/yyyy") -> Column:
+    """Text in exactly the shape of one of ``formats`` naming a real calendar day, as a date; otherwise NULL.
+
+    The first format that gives a day counts."""
     c = _col(c)
-    return F.when(c.rlike(date_shape(fmt)), F.try_to_date(c, fmt))
+    formats = [formats] if isinstance(formats, str) else formats
+    return F.coalesce(*(F.when(c.rlike(date_shape(f)), F.try_to_date(c, f)) for f in formats))
+
+
+def date_rule(column: str, formats: Sequence[str]) -> str:
+    """:func:`parse_date` at midnight as SQL text, for the rules of column mappings."""
+    days = [f"CASE WHEN `{column}` RLIKE r'{date_shape(f)}' THEN try_to_date(`{column}`, '{f}') END" for f in formats]
+    return f"CAST(coalesce({', '.join(days)}) AS TIMESTAMP_NTZ)"
 
 
-def parse_day_start(c: ColumnOrName, fmt: str = "dd/MM/yyyy") -> Column:
+def parse_day_start(c: ColumnOrName, formats: str | Sequence[str] = "dd/MM/yyyy") -> Column:
     """As :func:`parse_date`, at midnight of that day (``timestamp_ntz``)."""
-    return parse_date(c, fmt).cast("timestamp_ntz")
+    return parse_date(c, formats).cast("timestamp_ntz")
 
 
 def amount_shape(max_int_digits: int) -> str:

@@ -8,10 +8,10 @@ reads no file or row twice and skips none.
 from __future__ import annotations
 
 import json
-from functools import reduce
-from urllib.parse import unquote
+import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,16 +95,46 @@ def _saved_schema(spark: SparkSession, state: str) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(last["schema"])) if last else None
 
 
+def take_new_files(spark: SparkSession, path: str, checkpoint: str, take: Callable[[SparkSession, list[str], int], None]) -> None:
+    """Hand every file under ``path`` (a folder or glob) that no earlier run has taken to ``take``.
+
+    ``take`` gets the files of one batch, at most :data:`MAX_FILES_PER_BATCH` paths ready for a reader, and the number of the batch.
+    A batch that was interrupted comes again with the same files and number, so ``take`` should replace what it wrote.
+    Nothing happens while no file has landed.
+    """
+
+    def each(files: DataFrame, batch: int) -> None:
+        # Readers expand patterns in paths, so marks of patterns in file names are escaped.
+        paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", r[0]) for r in files.select("path").distinct().collect()]
+        if paths:
+            take(files.sparkSession, paths, batch)
+
+    try:
+        files = (
+            spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+            .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).option("maxFileAge", MAX_FILE_AGE).load(path).select("path")
+        )
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):  # nothing has landed yet
+            raise
+        return
+    files.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def batch_folder(table: str, batch: int) -> str:
+    """Where a table that is written batch by batch keeps one batch; writing it again replaces it."""
+    return f"{table}/_batch={batch}"
+
+
 def ingest_evolving(
     spark: SparkSession, path: str, target: str, checkpoint: str, state: str, format: str = "json",
     options: dict | None = None,
 ) -> T.StructType:
     """One run of an evolving bronze ingestion: takes the files that earlier runs have not taken.
 
-    The stream hands over new files in batches of bounded size. Each batch infers its types from exactly its own
-    files, adds fields seen for the first time to the saved schema (JSON records under ``state``) and is written
-    to a folder of its own below ``target``, which a retry replaces. Read the result with :func:`read_bronze`;
-    fields that a file doesn't have are NULL. Returns the schema after the run.
+    Each batch infers its types from exactly its own files and adds fields seen for the first time to the saved schema
+    (JSON records under ``state``). Values are stored as text, so batches with different types still make one table;
+    :func:`read_bronze` gives them their types. Fields that a file doesn't have are NULL. Returns the schema after the run.
 
     JSON and Parquet bind fields by name. Delimited text (``format="csv"``, header line, types inferred) binds by
     position, so a new column is only accepted at the end.
@@ -114,43 +144,80 @@ def ingest_evolving(
         options = {"header": "true", "inferSchema": "true", **options}
     reading = {k: v for k, v in options.items() if k != "inferSchema"}
 
-    def take(files: DataFrame, batch: int) -> None:
-        session = files.sparkSession
-        paths = [unquote(r[0]) for r in files.select("path").distinct().collect()]  # at most MAX_FILES_PER_BATCH
+    def take(session: SparkSession, paths: list[str], batch: int) -> None:
         found = session.read.format(format).options(**options).load(paths).schema
         schema = merge_schema(_saved_schema(session, state), found, positional=format == "csv")
-        rows = session.read.format(format).schema(schema).options(**reading).load(paths)
-        _with_file_lineage(rows).write.mode("overwrite").parquet(f"{target}/batch={batch}")
+        reader = session.read.format(format).options(**reading)
+        if format != "parquet":
+            reader = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+        rows = _with_file_lineage(reader.load(paths))
+        rows.select([F.col(f"`{c}`").cast("string").alias(c) if c not in LINEAGE else c for c in rows.columns]).write.mode("overwrite").parquet(
+            batch_folder(target, batch)
+        )
         saved = session.createDataFrame([(json.dumps(schema.jsonValue()), batch)], "schema string, batch long")
         saved.write.mode("append").json(state)
 
-    try:
-        files = (
-            spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-            .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).option("maxFileAge", MAX_FILE_AGE).load(path).select("path")
-        )
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):  # nothing has landed yet
-            raise
-        return _saved_schema(spark, state) or T.StructType([])
-    query = files.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    take_new_files(spark, path, checkpoint, take)
     return _saved_schema(spark, state) or T.StructType([])
 
 
+# Columns that ingestion adds to the fields of a file, with their types.
+LINEAGE = {"_source_file": "string", "_ingestion_time": "timestamp"}
+
+
 def read_bronze(spark: SparkSession, target: str, columns: list[tuple[str, str]]) -> DataFrame:
     """Bronze rows with ``columns`` (name, type) in order; columns no file has yet are NULL.
 
-    Batches of an evolving table may differ in their types, so they are read one by one and cast."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    listed = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop)
-    batches = [f"{target}/{s.getPath().getName()}" for s in listed if s.getPath().getName().startswith("batch=")]
+    The table is read in one scan, however many batches it has."""
+    if path_exists(spark, batch_folder(target, 0)):
+        stored = spark.read.schema(", ".join(f"`{c}` {LINEAGE.get(c, 'string')}" for c, _ in columns)).parquet(target)
+    else:
+        stored = spark.read.parquet(target)
+    return stored.select([(F.col(f"`{c}`") if c in stored.columns else F.lit(None)).cast(t).alias(c) for c, t in columns])
+
+
+RUN_LOG_SCHEMA = "run string, files long, records long, invalid long"
 
-    def read(folder: str) -> DataFrame:
-        df = spark.read.parquet(folder)
-        return df.select([(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns])
 
-    return reduce(DataFrame.union, map(read, batches or [target]))
+def ingest_logged(
+    spark: SparkSession, path: str, schema: T.StructType, target: str, checkpoint: str, log: str, run: str,
+    carry: Callable[[DataFrame, int], None] | None = None,
+) -> None:
+    """One run, named ``run``, that appends the JSON lines of new files to the bronze table ``target`` and logs what it took.
+
+    Every batch has its own folder in the table and in the log, and a retry replaces both, so no line and no count comes
+    twice. Lines that are not valid JSON have NULL in every field of ``schema`` and are counted. ``carry`` passes the rows of a
+    batch on to further tables; it gets the number of the batch, too, and should replace what an earlier attempt wrote.
+    See :func:`run_summary` and :func:`read_batches`.
+    """
+
+    def take(session: SparkSession, paths: list[str], batch: int) -> None:
+        lines = _with_file_lineage(session.read.text(paths)).filter(F.trim("value") != "")
+        counts = Observation()
+        observed = lines.observe(counts, F.count(F.lit(1)).alias("records"), F.count_if(F.try_parse_json("value").isNull()).alias("invalid"))
+        rows = observed.select(F.from_json("value", schema).alias("line"), *LINEAGE).select("line.*", *LINEAGE)
+        rows.write.mode("overwrite").parquet(batch_folder(target, batch))
+        if carry:
+            carry(session.read.schema(rows.schema).parquet(batch_folder(target, batch)), batch)
+        entry = (run, len(paths), counts.get["records"], counts.get["invalid"])
+        session.createDataFrame([entry], RUN_LOG_SCHEMA).write.mode("overwrite").parquet(batch_folder(log, batch))
+
+    # A run that finds nothing has an entry as well.
+    spark.createDataFrame([(run, 0, 0, 0)], RUN_LOG_SCHEMA).write.mode("overwrite").parquet(f"{log}/_batch=-1/run={run}")
+    take_new_files(spark, path, checkpoint, take)
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
+    """Rows of a table written batch by batch; an empty table if no batch was written."""
+    found = path_exists(spark, table)
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table) if found else spark.createDataFrame([], schema)
+    return rows
+
+
+def run_summary(spark: SparkSession, log: str) -> DataFrame:
+    """``run, files, records, invalid`` for every run in the log of :func:`ingest_logged`."""
+    entries = read_batches(spark, log, RUN_LOG_SCHEMA)
+    return entries.groupBy("run").agg(*(F.sum(c).alias(c) for c in ("files", "records", "invalid")))
 
 
 def ingest_table_stream(spark: SparkSession, source: str, target: str, checkpoint: str, format: str = "parquet") -> None:
