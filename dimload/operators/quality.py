@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,33 +133,53 @@ def _same_family(have: T.DataType, want: T.DataType) -> bool:
     return type(have) is type(want)
 
 
-def apply_mapping(source: DataFrame, mappings: DataFrame, target: str, at: _dt.datetime | None = None) -> DataFrame:
-    """Silver projection of ``source`` for ``target`` through its column mappings.
+def _mapped_columns(source: DataFrame, rows: Sequence[Row]) -> list[Column]:
+    exprs = []
+    for r in rows:
+        if r.transformation_rule:
+            e = F.expr(r.transformation_rule)
+            have = source.select(e.alias("_x")).schema["_x"].dataType
+            want = spark_type(r.data_type)
+            if r.data_type and not _same_family(have, want):
+                e = e.try_cast(want)
+        else:
+            e = F.col(r.source_column)
+        exprs.append(e.alias(r.target_column))
+    return exprs
+
+
+def apply_mapping(source: DataFrame | Mapping[str, DataFrame], mappings: DataFrame, target: str, at: _dt.datetime | None = None) -> DataFrame:
+    """Silver projection for ``target`` through its column mappings, from one source or from several by name.
 
     Each target column is its ``transformation_rule`` (Spark SQL) when there is one, else its source
     column unchanged; a rule's result is cast to the mapped type unless it already has that type
     (a rule producing a decimal keeps its precision). Adds ``_processed_time`` (``at``, default now).
+
+    With several sources, each is read through the mappings of its ``source_table`` and ``source_name`` tells them apart. The target
+    has the columns of all of them in the order of the mappings, each with the type of its first mapping; a column that
+    a source isn't mapped to is NULL there, and a value that doesn't convert to that type is NULL. All rows are kept.
     Only the mapping rows of ``target`` reach the Spark driver: bounded metadata, one row per column.
     """
     rows = (
         mappings.filter(F.col("target_table") == target)
-        .select("mapping_id", "source_column", "target_column", "data_type", "transformation_rule")
+        .select("mapping_id", "source_table", "source_column", "target_column", "data_type", "transformation_rule")
         .orderBy("mapping_id")
         .collect()
     )
     if not rows:
         raise ValueError(f"no column mappings for {target}")
-    exprs = []
+    stamp = (F.current_timestamp() if at is None else exact_time(at).cast("timestamp")).alias("_processed_time")
+    if isinstance(source, DataFrame):
+        return source.select(*_mapped_columns(source, rows), stamp)
+    unknown = {r.source_table for r in rows} ^ set(source)
+    if unknown:
+        raise ValueError(f"sources and mappings of {target} differ in {sorted(map(str, unknown))}")
+    parts = {name: df.select(_mapped_columns(df, [r for r in rows if r.source_table == name])) for name, df in source.items()}
+    types: dict[str, T.DataType] = {}
     for r in rows:
-        if r.transformation_rule:
-            e = F.expr(r.transformation_rule)
-            have = source.select(e.alias("_x")).schema["_x"].dataType
-            want = spark_type(r.data_type)
-            if r.data_type and not _same_family(have, want):
-                e = e.try_cast(want)
-        else:
-            e = F.col(r.source_column)
-        exprs.append(e.alias(r.target_column))
-    stamp = F.current_timestamp() if at is None else exact_time(at).cast("timestamp")
-    return source.select(*exprs, stamp.alias("_processed_time"))
-
+        types.setdefault(r.target_column, parts[r.source_table].schema[r.target_column].dataType)
+    aligned = [
+        df.select(F.lit(name).alias("source_name"), *((F.col(c) if c in df.columns else F.lit(None)).try_cast(t).alias(c) for c, t in types.items()), stamp)
+        for name, df in parts.items()
+    ]
+    return reduce(DataFrame.unionByName, aligned)

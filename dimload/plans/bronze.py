@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimload.plans.inputs import read_input
 from dimload.session import shared_dir
-from dimload.streaming import ingest_evolving, ingest_file_stream, ingest_table_stream, read_bronze
+from dimload.streaming import (
+    ingest_evolving,
+    ingest_file_stream,
+    ingest_logged,
+    ingest_table_stream,
+    read_bronze,
+    run_summary,
+)
 
 ORDER_EVENT_SCHEMA = T.StructType(
     [
@@ -39,6 +47,7 @@ class BronzeTable:
     def __init__(self, spark: SparkSession, name: str, source: str):
         root = f"{shared_dir(spark)}/dimload/bronze/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
         self.path, self.checkpoint, self.state = f"{root}/data", f"{root}/_checkpoint", f"{root}/_schema"
+        self.log, self.silver, self.gold, self.expectations = (f"{root}/{part}" for part in ("log", "silver", "gold", "expectations"))
 
 
 def ingest_orders(spark: SparkSession, landing: str, table: BronzeTable) -> None:
@@ -51,6 +60,22 @@ def ingest_orders_evolving(spark: SparkSession, landing: str, table: BronzeTable
     return ingest_evolving(spark, landing, table.path, table.checkpoint, table.state)
 
 
+def take_order_events(spark: SparkSession, landing: str, table: BronzeTable, run: str, carry=None) -> None:
+    """One logged run of the order-event ingestion, named ``run``; see :func:`dimload.streaming.ingest_logged`."""
+    ingest_logged(spark, landing, ORDER_EVENT_SCHEMA, table.path, table.checkpoint, table.log, run, carry)
+
+
+def order_event_runs(spark: SparkSession, table: BronzeTable) -> DataFrame:
+    """What each run of :func:`take_order_events` took, in the order of their names, and the rows of the table after it.
+
+    The log has one entry for each batch in the table, so both always agree, after an interrupted run as well."""
+    runs = run_summary(spark, table.log)  # a row for each run
+    so_far = F.sum("records").over(Window.orderBy("run"))
+    return runs.select(
+        "run", F.col("files").alias("new_files"), F.col("records").alias("new_records"), F.col("invalid").alias("invalid_records"), so_far.alias("bronze_rows")
+    )
+
+
 def order_events(spark: SparkSession, table: BronzeTable) -> DataFrame:
     """Rows of the fixed-schema order-event bronze table."""
     return read_bronze(spark, table.path, ORDER_EVENT_COLUMNS)

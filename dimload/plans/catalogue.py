@@ -7,6 +7,7 @@ from collections import namedtuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from dimload.operators.load_order import load_order
 from dimload.operators.mappings import audit_mappings, audit_summary, issues, trace_lineage, warnings
 from dimload.plans.inputs import read_input
 from dimload.sources.tables import reload_table
@@ -78,3 +79,8 @@ def validate_mapping_file(spark: SparkSession, path: str) -> DataFrame:
     result = validate_mappings(read_mapping_file(spark, path))
     reload_table(result.summary, "mapping_file_audit")
     return result.rows_with_issues
+
+
+def table_load_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Waves in which the tables of the mapping catalogue can be loaded, with the tables caught in loops."""
+    return load_order(read_input(spark, folder, "column_mappings"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimload.functions import date_rule
 from dimload.operators.dimensions import init_dimension, stamp_fact
 from dimload.operators.quality import (
     apply_mapping,
@@ -22,9 +23,11 @@ from dimload.operators.quality import (
     profile_columns,
     table_metrics,
 )
+from dimload.plans.bronze import BronzeTable, follow_sales_lines, take_order_events
 from dimload.plans.inputs import read_input, run_time
 from dimload.plans.ods import ods_sales_rows
 from dimload.sources.tables import append_table, create_empty, reload_table
+from dimload.streaming import batch_folder, read_batches
 
 # The source tables of the warehouse load, measured by the quality jobs.
 SOURCE_TABLES = [
@@ -68,6 +71,39 @@ SILVER_SALES_MAPPINGS = [
 ]
 
 
+AMOUNT_RULE = (
+    "CASE WHEN translate({0}, ',', '.') RLIKE '^-?[0-9]{{1,6}}([.][0-9]+)?\\\\z' THEN try_cast(translate({0}, ',', '.') AS DECIMAL(10,4)) END"
+)
+# Column mappings of the silver order activity, by source table.
+ORDER_ACTIVITY_MAPPINGS = {
+    "sales_feed": [
+        ("order_number", "OrderNumber", "String", None),
+        ("account", "CustomerAccountNumber", "String", None),
+        ("employee", "EmployeeIdentifier", "String", None),
+        ("activity", None, "String", "'ordered'"),
+        ("activity_time", "OrderDate", "Timestamp", date_rule("OrderDate", ["dd/MM/yyyy", "yyyy-MM-dd"])),
+        ("amount", "TotalCost", "Decimal", AMOUNT_RULE.format("TotalCost")),
+    ],
+    "landing_records": [
+        ("order_number", "order_number", "String", None),
+        ("account", "account", "String", None),
+        ("activity", "event_type", "String", None),
+        ("activity_time", "event_time", "Timestamp", None),
+        ("amount", "amount", "Decimal", "try_cast(amount AS DECIMAL(10,4))"),
+    ],
+}
+GOLD_ORDER_EVENTS = (
+    "order_number string, account string, event_type string, event_time timestamp_ntz, amount decimal(10,4), file_path string, "
+    "load_date date, last_updated timestamp"
+)
+# Silver columns of the order events that are carried on run by run.
+ORDER_EVENT_MAPPINGS = [
+    *((c, c, None, None) for c in ("order_number", "account", "event_type", "event_time")),
+    ("amount", "amount", "Decimal", "try_cast(amount AS DECIMAL(10,4))"),
+    ("file_path", "_source_file", None, None),
+]
+
+
 def mapping_table(spark: SparkSession, source_table: str, target_table: str, rows) -> DataFrame:
     """A column-mapping catalogue for one target table from (target, source, type, rule) tuples."""
     data = [
@@ -82,10 +118,10 @@ def mapping_table(spark: SparkSession, source_table: str, target_table: str, row
     return spark.createDataFrame(data, schema)
 
 
-def publish_silver(bronze: DataFrame, mappings: DataFrame, target: str, at: _dt.datetime | None = None) -> DataFrame:
+def publish_silver(bronze: DataFrame | dict[str, DataFrame], mappings: DataFrame, target: str, at: _dt.datetime | None = None) -> DataFrame:
     """Write the silver table of ``target`` and append its expectation counts, measured while writing.
     ``_processed_time`` is the run time ``at``."""
-    spark = bronze.sparkSession
+    spark = mappings.sparkSession
     at = run_time(at)
     silver = apply_mapping(bronze, mappings, target, at)
     rules = infer_expectations(silver.drop("_processed_time").schema)
@@ -115,6 +151,41 @@ def silver_mapped_table(spark: SparkSession, folder: str, at: _dt.datetime | Non
     return publish_silver(read_input(spark, folder, "sales_feed"), mappings, "silver_sales", at)
 
 
+def silver_order_activity(spark: SparkSession, folder: str, events: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
+    """One silver table of all that happened to orders: the sales lines of ``folder`` and the bronze order ``events``, each
+    through its own column mappings. Order days come in two formats."""
+    tables = [mapping_table(spark, source, "silver_order_activity", rows) for source, rows in ORDER_ACTIVITY_MAPPINGS.items()]
+    sources = {"sales_feed": read_input(spark, folder, "sales_feed"), "landing_records": events}
+    return publish_silver(sources, tables[0].union(tables[1]), "silver_order_activity", at)
+
+
+def carry_order_events(spark: SparkSession, landing: str, root: str, table: BronzeTable, at: _dt.datetime) -> None:
+    """One run that takes new order files below ``root`` into bronze and passes exactly their rows on to silver and gold.
+
+    ``landing`` is the glob of the files. Every batch has a folder of its own in each layer and in the expectation counts, and a repeated
+    attempt replaces them, so earlier rows keep their content and stamps. Without new files no rows are written."""
+    mappings = mapping_table(spark, "bronze_orders", "silver_order_events", ORDER_EVENT_MAPPINGS).checkpoint()
+    inside = F.substring_index("file_path", root.rstrip("/").rsplit(":", 1)[-1] + "/", -1)
+
+    def carry(rows: DataFrame, batch: int) -> None:
+        session = rows.sparkSession
+        silver = apply_mapping(rows, mappings, "silver_order_events", at).drop("_processed_time").withColumn("file_path", inside)
+        observed, counted, names = observe_expectations(silver, f"silver_{batch}")
+        observed.write.mode("overwrite").parquet(batch_folder(table.silver, batch))
+        counts = counted.get
+        results = [("silver_order_events", n, int(counts[f"_p{i}"]), int(counts["_rows"] - counts[f"_p{i}"]), at) for i, n in enumerate(names)]
+        session.createDataFrame(results, EXPECTATION_LOG_SCHEMA).write.mode("overwrite").parquet(batch_folder(table.expectations, batch))
+        kept = session.read.schema(silver.schema).parquet(batch_folder(table.silver, batch))
+        stamp_fact(kept, at).write.mode("overwrite").parquet(batch_folder(table.gold, batch))
+
+    take_order_events(spark, landing, table, at.date().isoformat(), carry)
+
+
+def gold_order_events(spark: SparkSession, table: BronzeTable) -> DataFrame:
+    """The gold table that :func:`carry_order_events` has filled."""
+    return read_batches(spark, table.gold, GOLD_ORDER_EVENTS)
+
+
 def gold_dimension_table(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
     """Publish the customer extracts as the gold customer dimension, valid from the run time."""
     return publish_gold(read_input(spark, folder, "customer_batches"), "gold_dim_customer", run_time(at))
@@ -170,8 +241,6 @@ def load_medallion(spark: SparkSession, folder: str, at: _dt.datetime | None = N
     silver row becomes the gold sales fact and the customer extracts the gold customer dimension; the
     metrics of the four tables are written last and returned.
     """
-    from dimload.plans.bronze import follow_sales_lines
-
     at = run_time(at)
     bronze_rows = spark.read.parquet(follow_sales_lines(spark, folder).path)
     mappings = mapping_table(spark, "bronze_sales", "silver_sales", SILVER_SALES_MAPPINGS)

@@ -51,7 +51,6 @@ EMPLOYEE_WIDTHS = {
     "EmployeeID": 10, "FirstName": 50, "LastName": 50, "Email": 110, "AddressLine": 100, "City": 50, "Country": 50,
 }
 REJECT_LOG = "technical_rejects"
-RUN_REJECT_LOG = "technical_rejects_of_run"
 
 
 # ----------------------------------------------------------------------------- sales
@@ -146,10 +145,10 @@ def staged_employee_sheet(sheet_rows: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- jobs
 
 
-def _reject_log(spark: SparkSession, name: str) -> str:
-    if not spark.catalog.tableExists(name):
-        create_empty(spark, name, REJECT_LOG_SCHEMA)
-    return name
+def _reject_log(spark: SparkSession) -> str:
+    if not spark.catalog.tableExists(REJECT_LOG):
+        create_empty(spark, REJECT_LOG, REJECT_LOG_SCHEMA)
+    return REJECT_LOG
 
 
 def load_ods_sales(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
@@ -158,16 +157,16 @@ def load_ods_sales(spark: SparkSession, folder: str, at: _dt.datetime | None = N
     return _sales_load(spark, folder, at)[0]
 
 
-def _sales_load(spark: SparkSession, folder: str, at: _dt.datetime | None, log: str = REJECT_LOG) -> tuple[DataFrame, DataFrame]:
+def _sales_load(spark: SparkSession, folder: str, at: _dt.datetime | None) -> tuple[DataFrame, DataFrame]:
     tagged = tag_sales(read_input(spark, folder, "sales_feed"))
-    return _publish_with_rejects(spark, tagged, "ods_sales", ODS_SALES_COLUMNS, SALES_PACKAGE, SALES_TASK, run_time(at), log)
+    return _publish_with_rejects(spark, tagged, "ods_sales", ODS_SALES_COLUMNS, SALES_PACKAGE, SALES_TASK, run_time(at))
 
 
 def _publish_with_rejects(
-    spark: SparkSession, tagged: DataFrame, name: str, columns: list[str], package: str, task: str, at: _dt.datetime, log: str
+    spark: SparkSession, tagged: DataFrame, name: str, columns: list[str], package: str, task: str, at: _dt.datetime
 ) -> tuple[DataFrame, DataFrame]:
     """One scan and one write split the tagged rows into loaded and rejected; the loaded part becomes
-    table ``name`` as written, the rejected part is turned into reject records appended to ``log``.
+    table ``name`` as written, the rejected part is turned into reject records appended to the reject log.
     Returns the table and the reject records (read from the written rejected rows)."""
     outcome = F.when(F.col(REJECT_COLUMN).isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
     location = write_outcomes(tagged.select(*columns, REJECT_COLUMN, REJECT_MESSAGE), outcome, name)
@@ -175,7 +174,7 @@ def _publish_with_rejects(
     table = publish_outcome(spark, name, location, "loaded", loaded_schema)
     rejected = read_outcome(spark, location, "rejected", T.StructType([tagged.schema[REJECT_COLUMN], tagged.schema[REJECT_MESSAGE]]))
     rejects = reject_records(rejected, package, task, at)
-    append_table(rejects, _reject_log(spark, log))
+    append_table(rejects, _reject_log(spark))
     return table, rejects
 
 
@@ -195,14 +194,14 @@ def load_ods_employees(spark: SparkSession, folder: str, at: _dt.datetime | None
     return _employee_load(spark, folder, at)[0]
 
 
-def _employee_load(spark: SparkSession, folder: str, at: _dt.datetime | None, log: str = REJECT_LOG) -> tuple[DataFrame, DataFrame]:
+def _employee_load(spark: SparkSession, folder: str, at: _dt.datetime | None) -> tuple[DataFrame, DataFrame]:
     staged = staged_employee_sheet(read_input(spark, folder, "employee_sheet"))
     tagged = tag_employees(staged, read_input(spark, folder, "geography_feed"))
     # Widths are checked on loaded rows only; a failed check fails the one write, so nothing is published.
     widths = F.when(F.col(REJECT_COLUMN).isNull(), overflow_column(EMPLOYEE_WIDTHS))
     checked = tagged.filter(fail_if(widths.isNotNull(), F.concat(F.lit("value wider than allowed in column "), widths)))
     return _publish_with_rejects(
-        spark, checked, "ods_employees", ODS_EMPLOYEE_COLUMNS, EMPLOYEE_PACKAGE, EMPLOYEE_TASK, run_time(at), log
+        spark, checked, "ods_employees", ODS_EMPLOYEE_COLUMNS, EMPLOYEE_PACKAGE, EMPLOYEE_TASK, run_time(at)
     )
 
 
@@ -212,10 +211,8 @@ def ods_employee_rejects(spark: SparkSession, folder: str, at: _dt.datetime | No
 
 
 def technical_rejects_log(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
-    """The rejects of one run of the employee load and then the sales load, in a log of their own. The shared
-    log, to which the daily loads append, stays as it is."""
+    """Run the employee load and then the sales load, which append their rejects to the shared log, and return what
+    this run appended. Rows of earlier runs stay in the log."""
     at = run_time(at)
-    log = create_empty(spark, RUN_REJECT_LOG, REJECT_LOG_SCHEMA)
-    _employee_load(spark, folder, at, RUN_REJECT_LOG)
-    _sales_load(spark, folder, at, RUN_REJECT_LOG)
-    return spark.table(RUN_REJECT_LOG).select(*log.columns)
+    employees = _employee_load(spark, folder, at)[1]
+    return employees.unionByName(_sales_load(spark, folder, at)[1])

@@ -8,6 +8,7 @@ fails the load and the staging table keeps its previous content.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from dimload.plans.inputs import (
 )
 from dimload.session import new_folder
 from dimload.sources.files import (
+    BadLines,
     count_rows_by_extension,
     export_delimited,
     export_json,
@@ -28,8 +30,9 @@ from dimload.sources.files import (
     read_table,
     read_workbooks,
     read_xml,
+    reload_from_files,
 )
-from dimload.sources.tables import reload_table
+from dimload.sources.tables import create_empty, reload_table
 from dimload.types import text_schema
 
 FILE_ENCODING = "windows-1252"
@@ -37,16 +40,6 @@ FIELD_WIDTH = 50
 STAGING_TABLES = {"Sales": "sta_sales", "Geography": "sta_geography", "Employees": "sta_employees"}
 
 
-def staged_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every ';'-separated sales file under ``folder``, as text, checked for width."""
-    return read_delimited(spark, folder, SALES_COLUMNS, ";", FILE_ENCODING, width=FIELD_WIDTH)
-
-
-def staged_geography(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the '|'-separated country list, as text, checked for width."""
-    return read_delimited(spark, path, GEOGRAPHY_COLUMNS, "|", FILE_ENCODING, width=FIELD_WIDTH)
-
-
 def staged_employees(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
     """Rows of the employee sheet of every HR workbook under ``folder``, with source file and sheet."""
     rows = read_workbooks(spark, folder, EMPLOYEE_SHEET, EMPLOYEE_SHEET_COLUMNS, at)
@@ -54,13 +47,36 @@ def staged_employees(spark: SparkSession, folder: str, at: _dt.datetime | None =
 
 
 def stage_sales_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Empty and reload the staging sales table from the sales files in ``folder``."""
-    return reload_table(staged_sales(spark, folder), STAGING_TABLES["Sales"])
+    """Empty and reload the staging sales table from the ';'-separated sales files in ``folder``."""
+    return reload_from_files(spark, folder, SALES_COLUMNS, ";", STAGING_TABLES["Sales"], FILE_ENCODING, FIELD_WIDTH)[0]
+
+
+def stage_sales_nights(spark: SparkSession, nights: Mapping[_dt.date, str]) -> DataFrame:
+    """Run one staging load for each night (day -> folder of its sales files), in the order of the days.
+
+    A night with bad lines fails as a whole: the staging table keeps its content and the next night goes on. Returns a row for each
+    night: ``loaded``, ``bad_lines``, and of the table after it ``row_count``, the night it comes from and its first and last order number.
+    """
+    table, log = STAGING_TABLES["Sales"], []
+    create_empty(spark, table, text_schema(SALES_COLUMNS))
+    content = (0, None, None, None)
+    for day, folder in sorted(nights.items()):
+        bad = 0
+        try:
+            orders = {"first": F.min("OrderNumber"), "last": F.max("OrderNumber")}
+            _, found = reload_from_files(spark, folder, SALES_COLUMNS, ";", table, FILE_ENCODING, FIELD_WIDTH, orders)
+            content = (found["rows"], day, found["first"], found["last"])
+        except BadLines as lines:
+            bad = lines.count
+        log.append((day, not bad, bad, *content))
+    return spark.createDataFrame(
+        log, "load_date date, loaded boolean, bad_lines long, row_count long, content_from date, first_order string, last_order string"
+    )
 
 
 def stage_geography_file(spark: SparkSession, path: str) -> DataFrame:
-    """Empty and reload the staging geography table from the country list at ``path``."""
-    return reload_table(staged_geography(spark, path), STAGING_TABLES["Geography"])
+    """Empty and reload the staging geography table from the '|'-separated country list at ``path``."""
+    return reload_from_files(spark, path, GEOGRAPHY_COLUMNS, "|", STAGING_TABLES["Geography"], FILE_ENCODING, FIELD_WIDTH)[0]
 
 
 def stage_employee_workbooks(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimload.functions import exact_time
 from dimload.operators.transforms import enforce_widths
+from dimload.session import new_folder
+from dimload.sources.tables import publish_folder
 from dimload.types import text_schema
 
 # Charsets the CSV source accepts without spark.sql.legacy.javaCharsets.
@@ -72,6 +74,55 @@ def read_delimited(
     return df
 
 
+class BadLines(ValueError):
+    """A load found lines that don't fit their table; ``count`` of them."""
+
+    def __init__(self, path: str, count: int):
+        super().__init__(f"{count} lines of {path} have a wrong number of fields or a field that is too wide")
+        self.count = count
+
+
+def reload_from_files(
+    spark: SparkSession, path: str, columns: Sequence[str], sep: str, table: str, encoding: str = "UTF-8", width: int | None = None,
+    measures: Mapping[str, Column] | None = None,
+) -> tuple[DataFrame, dict]:
+    """Replace catalog table ``table`` with the lines of the delimited files under ``path``, in one pass over them.
+
+    Every file begins with a header that names ``columns`` in order; there is no text qualifier, and an empty field is ''. A line is bad if it
+    has another number of fields (a blank line has one) or a field of more than ``width`` characters. The pass splits, checks, counts and
+    writes all lines; the table takes the new content only if none was bad, and :class:`BadLines` is raised otherwise. Lines end in LF or
+    CRLF, in an encoding that writes those as ASCII does. Returns the new content, and ``rows`` with the aggregates ``measures`` over it.
+    """
+    _allow_charset(spark, encoding)
+    raw = spark.read.text(path, recursiveFileLookup=True)
+    text = F.col("value") if encoding.lower() == "utf-8" else F.decode(F.col("value").cast("binary"), encoding)
+    header = F.col("line") == sep.join(columns)
+    fields = F.split("line", re.escape(sep), -1)
+    bad = F.size("fields") != len(columns)
+    if width is not None:
+        bad |= F.exists("fields", lambda f: F.length(f) > width)
+    lines = raw.select(text.alias("line"), F.col("_metadata.file_path").alias("file")).select(fields.alias("fields"), header.alias("header"), "file")
+    named = lines.select("*", bad.alias("bad"), *(F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)))
+    counts, measured = Observation(), Observation()
+    is_row = ~F.col("header")
+    totals = [
+        F.count_if(is_row).alias("_rows"), F.count_if(is_row & F.col("bad")).alias("_bad"), F.count_if("header").alias("_headers"),
+        F.size(F.collect_set(F.when(F.col("header"), F.col("file")))).alias("_files"),  # a short text for each file
+    ]
+    rows = named.observe(counts, *totals).filter(is_row).select(*columns)
+    location = new_folder(spark, "tables", table)
+    if measures:
+        rows = rows.observe(measured, *(m.alias(name) for name, m in measures.items()))
+    rows.write.parquet(location)
+    found = counts.get
+    files = len(raw.inputFiles())
+    if found["_headers"] != files or found["_files"] != files:
+        raise ValueError(f"a file of {path} doesn't begin with the header {sep.join(columns)}")
+    if found["_bad"]:
+        raise BadLines(path, found["_bad"])
+    return publish_folder(spark, table, location, text_schema(list(columns))), {"rows": found["_rows"], **(measured.get if measures else {})}
+
+
 _WORKBOOK_META = [
     T.StructField("_source_path", T.StringType()),
     T.StructField("_sheet_name", T.StringType()),

@@ -60,7 +60,12 @@ def reload_table(df: DataFrame, name: str, location: str | None = None) -> DataF
     spark = df.sparkSession
     location = location or new_folder(spark, "tables", name)
     df.write.mode("errorifexists").parquet(location)
-    _point(spark, name, location, df.schema)
+    return publish_folder(spark, name, location, df.schema)
+
+
+def publish_folder(spark: SparkSession, name: str, location: str, schema: T.StructType) -> DataFrame:
+    """Point catalog table ``name`` at rows that were written to ``location``, and return them."""
+    _point(spark, name, location, schema)
     return spark.read.parquet(location)
 
 

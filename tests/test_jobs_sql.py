@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from table_rows import data_dir, rows_of, same_bag
-from dimload.plans import catalogue, lines, medallion, reports, warehouse
+from dimload.plans import catalogue, lines, medallion, order_status, reports, warehouse
 from dimload.plans.sql import reference_sql
 
 # The reference SQL stamps rows with this run time.
@@ -41,6 +41,7 @@ UNORDERED = [
     ("repeated_deliveries", lines.repeated_deliveries),
     ("rejects_by_file", reports.rejects_by_file),
     ("employee_salary_history", warehouse.employee_salary_history),
+    ("order_status", order_status.order_status_stream),
 ]
 ORDERED = [
     ("sales_lines_in_file_order", lines.sales_lines_in_file_order),
