@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimload.llm.columns import unused
+
 #: The six ASCII white-space characters.
 WHITE = r"[\x20\x09-\x0D]+"
 
@@ -49,5 +51,6 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text equals that of a row with a smaller id; all columns stay."""
-    dropped = exact_groups(docs, id_col, text_col).filter(~F.col("kept")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped")), "left_anti")
+    gone = unused(docs, "gone")
+    dropped = exact_groups(docs, id_col, text_col).filter(~F.col("kept")).select(F.col(id_col).alias(gone)).distinct()
+    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col(gone)), "left_anti")

@@ -19,4 +19,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int,
         .orderBy(F.xxhash64(id_col), id_col).limit(limit)
         .withColumnRenamed(id_col, "_id")
     )
-    return docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(id_col, text_col, F.col("_label").alias("label"))
+    return docs.select(id_col, text_col).join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(id_col, text_col, F.col("_label").alias("label"))

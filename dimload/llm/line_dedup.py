@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimload.llm.columns import unused
 from dimload.session import ensure_checkpoint_dir
 
 #: Letters that are counted to leave out pairs early: an edit changes the counts by two at most.
@@ -142,7 +143,8 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 40, id_col
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the lines left out that :func:`repeated_lines` names. A null text stays null."""
-    found = repeated_lines(docs, edits, min_length, id_col, text_col).select(F.col(id_col).alias("_id"), F.col("dropped").alias("_dropped"))
-    kept = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains(F.col("_dropped"), i)), "\n")
-    joined = docs.join(found.dropDuplicates(["_id"]), F.col(id_col).eqNullSafe(F.col("_id")))
+    doc, dropped = unused(docs, "of_doc"), unused(docs, "dropped")
+    found = repeated_lines(docs, edits, min_length, id_col, text_col).select(F.col(id_col).alias(doc), F.col("dropped").alias(dropped))
+    kept = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains(F.col(dropped), i)), "\n")
+    joined = docs.join(found.dropDuplicates([doc]), F.col(id_col).eqNullSafe(F.col(doc)))
     return joined.withColumn(text_col, kept).select(*(f"`{c}`" for c in docs.columns))

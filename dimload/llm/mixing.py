@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimload.llm.columns import unused
 from dimload.session import ensure_checkpoint_dir
 
 #: Documents that are rounded together, about; their rounding errors cancel out.
@@ -161,11 +162,12 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat:
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3,
                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: each row of ``docs`` as often as :func:`mix_plan` takes it, with the columns of ``docs``."""
+    doc, source, size, copies, copy = (unused(docs, name) for name in ("of_doc", "of_source", "of_size", "copies", "copy"))
     plan = mix_plan(docs, weights, max_repeat, id_col, text_col, source_col).filter("copies > 0").select(
-        F.col("doc").alias("_doc"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies"))
+        F.col("doc").alias(doc), F.col("source").alias(source), F.col("size").alias(size), F.col("copies").alias(copies))
     same = (
-        F.col(id_col).eqNullSafe(F.col("_doc")) & F.col(source_col).eqNullSafe(F.col("_source"))
-        & (word_count(F.col(text_col)) == F.col("_size"))
+        F.col(id_col).eqNullSafe(F.col(doc)) & F.col(source_col).eqNullSafe(F.col(source))
+        & (word_count(F.col(text_col)) == F.col(size))
     )
-    taken = docs.join(plan, same)
-    return taken.select(*(taken[f"`{c}`"] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")).drop("_copy")
+    repeated = F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))).alias(copy)
+    return docs.join(plan, same).select(*(F.col(f"`{c}`") for c in docs.columns), repeated).drop(copy)

@@ -25,11 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimload.llm import flat
+from dimload.llm.columns import split_by_ids, without_ids
 from dimload.llm.components import connected_components
 from dimload.session import ensure_checkpoint_dir
 
 #: Sets and n-grams of a cluster that one block holds, about.
 BLOCK_SETS, BLOCK_GRAMS = 512, 400_000
+#: Parts of a set beyond those that differences can spoil, in percent of the differences.
+SPARE_PERCENT = 6
 #: Keys that a task collects to merge equal ones.
 TASK_KEYS = 1_000_000
 #: Bytes of the table of which set holds which n-gram.
@@ -83,7 +86,8 @@ class PartKeys:
         differences = 2 * self.tops[size_class] * (100 - self.percent) // (100 + self.percent)
         if not differences:  # only equal sets are linked
             return np.zeros(0, np.uint64)
-        parts = differences + 1
+        spare = -(-differences * SPARE_PERCENT // 100)
+        parts = differences + 1 + spare  # linked sets agree in more parts than are spare
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(flat.mix(grams))])
         # Halves of parts as well: a part that is empty in both sets needs them below.
         limits = (np.arange(2 * parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(2 * parts)
@@ -93,17 +97,18 @@ class PartKeys:
         salt = flat.mix(np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 32))
         empty = edges[2::2] == edges[:-1:2]
         keys = [flat.mix(whole[~empty] + salt[~empty])]
-        # Sets may have only empty parts in common, k of them. The differences then leave at most k - 1 of the other
-        # parts with more than one, so one of the first k groups of parts has none such: each of its parts has a
-        # half in common. A set with n empty parts has keys for the halves of n groups.
+        # Sets may have only empty parts in common, k of them and more than are spare. The differences then leave fewer
+        # than k - spare of the other parts with more than one, so one of the first k - spare groups of parts has none such:
+        # each of its parts has a half in common. A set with n empty parts has keys for the halves of n - spare groups.
         width = 4 if parts >= 8 else max(1, parts // 2)
-        groups = min(int(empty.sum()), parts // width)
+        lacking = max(int(empty.sum()) - spare, 0)
+        groups = min(lacking, parts // width)
         for group in range(groups):
             chosen = salt[group : group + 1] + np.uint64(1)
             for at in range(group * width, (group + 1) * width):
                 chosen = np.concatenate([flat.mix(chosen + halves[2 * at]), flat.mix(chosen * np.uint64(3) + halves[2 * at + 1])])
             keys.append(chosen)
-        if empty.sum() > groups:
+        if lacking > groups:
             keys.append(flat.mix(np.array([size_class], np.uint64)))
         return np.concatenate(keys)
 
@@ -114,11 +119,13 @@ def rare_grams(sets: DataFrame, percent: int) -> DataFrame:
     N-grams of one set alone come first in the order, and are left out as they join nothing. Others are ordered by
     the power of two below their number of holders, then by hash; both together are one number.
     """
-    grams = sets.select("node", "sum1", "n", F.explode("grams").alias("gram"))
+    own = F.xxhash64("node", "sum1").alias("own")  # stands for a set while its n-grams travel
+    grams = sets.select(own, F.explode("grams").alias("gram"))
     rarity = F.shiftleft(F.floor(F.log2(F.count(F.lit(1)))).cast("long"), 57)
     shared = grams.groupBy("gram").agg(rarity.alias("rarity")).filter("rarity > 0")
     place = F.col("rarity").bitwiseOR(F.shiftrightunsigned("gram", 7))
-    ordered = grams.join(shared, "gram").groupBy("node", "sum1", "n").agg(F.sort_array(F.collect_set(place)).alias("grams"))
+    ordered = grams.join(shared, "gram").groupBy("own").agg(F.sort_array(F.collect_set(place)).alias("grams"))
+    ordered = ordered.join(sets.select(own, "node", "n").distinct(), "own")
     first = F.expr(f"cast(size(grams) - (n * {percent} + 99) div 100 + 1 as int)")
     return ordered.withColumn("first", first).filter("first > 0").select("node", F.explode(F.slice("grams", F.lit(1), F.col("first"))).alias("gram"))
 
@@ -241,7 +248,7 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, id_col: s
     near = shared.withColumn("low", F.min("id").over(Window.partitionBy("key"))).filter("id != low").select(F.col("id").alias("a"), F.col("low").alias("b"))
     clusters = connected_components(near)
 
-    members = deal_blocks(clusters.join(classes.select(F.col("first").alias("node"), "n"), "node"))
+    members = deal_blocks(clusters.join(classes.select(F.col("first").alias("node"), "n"), "node")).checkpoint()
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,7 +261,7 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, id_col: s
                 )
 
     sets = (
-        rows.join(members, F.col("id") == F.col("node")).select("node", "component", "blocks", "block", "text")
+        split_by_ids(rows, "id", members.select("node").distinct())[0].join(members, F.col("id") == F.col("node")).select("node", "component", "blocks", "block", "text")
         .mapInArrow(collect, f"node {id_type}, component {id_type}, blocks int, block int, n long, sum1 long, grams array<long>").filter("n > 0").checkpoint()
     )
     large = sets.filter("blocks > 1")
@@ -291,7 +298,7 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, id_col: s
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that are linked with a document of a smaller id; all columns stay."""
+    """``docs`` without the rows that are linked, directly or through others, with a document of a smaller id; all columns
+    stay. Rows with a null id or without words stay; rows that share an id stay or go together."""
     groups = similar_groups(docs, width, percent, id_col, text_col)
-    dropped = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    return without_ids(docs, id_col, groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct().checkpoint())
