@@ -23,14 +23,20 @@ from dimload.llm.flat import text_slices
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements whose content is never part of an article.
 DROPPED = {
-    "button", "dialog", "head", "iframe", "math", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title",
+    "button", "dialog", "head", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title",
 }
-#: Elements beside the article, unless they hold it.
-BESIDE = {"aside", "footer", "form", "header", "menu", "nav"}
+#: Elements beside the article, unless they hold it. A form may hold the whole page, so it is in doubt.
+BESIDE = {"aside", "footer", "header", "menu", "nav"}
 #: Elements that run on within a line.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "math", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "munder", "semantics",
+}
+#: Elements that may be left open: a new one ends those of the first set, unless an element of the second lies between.
+ENDS_OPEN = {
+    "li": ({"li"}, {"ol", "ul", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
+    "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
 }
 _ASIDE = (
     r"(?:ads?|advert[^\W_]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav[^\W_]*|"
@@ -45,7 +51,7 @@ _PLACE = (
 ASIDE = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_ASIDE}(?:[_-]+(?:{_ASIDE}|{_PLACE}))*(?!\S)", re.IGNORECASE)
 CONTENT = {"article", "main"}
 SMOOTHING = 1.0
-#: What becomes of the text in an element. An article inside an element beside the article, or with such a name, is in doubt.
+#: What becomes of the text in an element. In doubt are forms, and articles inside an element beside the article or with such a name.
 KEPT, DOUBTFUL, ASIDE_TEXT, NEVER = range(4)
 
 
@@ -75,14 +81,15 @@ class BlockReader(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        if tag == "p" and self.open[-1][0] == "p":
-            self.open.pop()
+        self.end_left_open(tag)
         _, state, container = self.open[-1]
         self.seen += 1
         if tag in DROPPED:
             state = NEVER
         elif state < ASIDE_TEXT:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+            if tag == "form":
+                state = DOUBTFUL
             if tag in BESIDE or names and tag not in ("html", "body") and ASIDE.search(names):
                 state = ASIDE_TEXT
         if tag in CONTENT and state == ASIDE_TEXT:
@@ -92,6 +99,19 @@ class BlockReader(HTMLParser):
             container = -self.seen if tag in CONTENT else self.seen  # what lies deeper in an article belongs to it as well
         self.open.append((tag, state, container))
 
+    def end_left_open(self, tag: str) -> None:
+        """End the elements that ``tag`` ends by its start: one of its own kind, and a paragraph before anything but inline elements."""
+        ended, fences = ENDS_OPEN.get(tag, ({"p"}, None))
+        if tag in INLINE:
+            return
+        for at in range(len(self.open) - 1, 0, -1):
+            name = self.open[at][0]
+            if name in ended:
+                del self.open[at:]
+                return
+            if name in fences if fences else name not in INLINE:
+                return
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID:

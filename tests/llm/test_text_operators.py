@@ -171,3 +171,21 @@ def test_short_parts_between_paragraphs_stay_without_an_article_element():
     text = main_text(page)
     assert " ".join([long[0], *items, long[1], "one two", long[2], "So it was.", long[3]]) in text
     assert "Link 3" not in text
+
+
+LONG = "A long sentence of the article that goes on and on, with a comma here and there. " * 4
+
+
+@pytest.mark.parametrize(
+    "html,text",
+    [
+        (f"<form action=/><div class=menu>Home News</div><div><p>{LONG}</p><p>{LONG}</p></div><input></form>", LONG + LONG),
+        (f"<div>{'<a href=/>x</a>' * 5}</div><p class=ad>Buy<div><p>{LONG}</p><p>{LONG}</p></div>", LONG + LONG),
+        (f"<table><tr><td class=menu>Home<td><p>{LONG}</p><p>{LONG}</p></table>", LONG + LONG),
+        (f"<article><p>{LONG}</p><ul><li class=share>Tweet<li>First item<li>Second</ul></article>", LONG + "First item Second"),
+        (f"<article><p>{LONG}</p><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", LONG + "So a=2 holds."),
+        (f"<article><p>{LONG}</p><form>Subscribe now</form></article>", LONG),
+    ],
+)
+def test_pages_with_elements_left_open_or_unusual(html, text):
+    assert main_text(f"<html><body>{html}</body></html>") == " ".join(text.split())
