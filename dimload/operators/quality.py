@@ -127,6 +127,28 @@ def profile_columns(df: DataFrame, columns: Sequence[str], table_name: str) -> D
     return df.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
+def reconcile(left: DataFrame, right: DataFrame, key: str, columns: Sequence[str], names: tuple[str, str]) -> DataFrame:
+    """Compare rows of ``left``, of which a key may have several, with the one row that ``right`` has for the key.
+
+    Returns ``key, status, differing`` for every key on either side. ``status`` is ``only_<name>`` if the other side lacks the key,
+    ``equal`` if a left row agrees in all ``columns``, else ``different``; then ``differing`` names, in alphabetical order, the columns in which no
+    left row agrees. NULL equals NULL, as a key too. Left rows are compared one by one and reduced before the last shuffle.
+    """
+    other, own = right.select(F.col(key).alias("_key"), F.struct(*columns).alias("_right")), left.select(F.col(key).alias("_own"), F.struct(*columns).alias("_left"))
+    pairs = own.distinct().join(other, F.col("_own").eqNullSafe(F.col("_key")), "full")
+    same = [F.col(f"_left.`{c}`").eqNullSafe(F.col(f"_right.`{c}`")) for c in columns]
+    found = pairs.groupBy(F.when(F.col("_left").isNull(), F.col("_key")).otherwise(F.col("_own")).alias(key)).agg(
+        F.bool_or(F.col("_left").isNotNull()).alias("_in_left"), F.bool_or(F.col("_right").isNotNull()).alias("_in_right"),
+        F.bool_or(reduce(Column.__and__, same)).alias("_equal"), *(F.bool_or(s).alias(f"_same{i}") for i, s in enumerate(same)),
+    )
+    status = (
+        F.when(~F.col("_in_right"), F.lit(f"only_{names[0]}")).when(~F.col("_in_left"), F.lit(f"only_{names[1]}"))
+        .when(F.col("_equal"), F.lit("equal")).otherwise(F.lit("different"))
+    )
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"_same{i}"), F.lit(c)) for c, i in sorted((c, i) for i, c in enumerate(columns)))))
+    return found.select(key, status.alias("status"), F.when(status == "different", differing).alias("differing"))
+
+
 def _same_family(have: T.DataType, want: T.DataType) -> bool:
     if isinstance(want, T.DecimalType) and isinstance(have, T.DecimalType):
         return True

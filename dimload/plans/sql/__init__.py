@@ -18,6 +18,7 @@ _PARTS = {
     "ods_customers": ["_sales_checked", "_geography_lookup", "_ods_customers"],
     "revenue_by_continent_year": ["_sales_checked", "_geography_lookup", "_ods_customers"],
     "customer_conflicts": ["_sales_checked", "_geography_lookup", "_ods_customers"],
+    "reconciled_customers": ["_sales_checked", "_geography_lookup", "_ods_customers"],
     "ods_employees": ["_sales_checked", "_geography_lookup", "_employees_checked"],
     "ods_employee_rejects": ["_sales_checked", "_geography_lookup", "_employees_checked", "_employee_rejects"],
     "technical_rejects_log": ["_sales_checked", "_geography_lookup", "_employees_checked", "_employee_rejects"],

@@ -30,9 +30,10 @@ from dimload.operators.dimensions import (
     update_by_key,
 )
 from dimload.operators.lookups import changed_rows, flag_known
+from dimload.operators.quality import reconcile
 from dimload.operators.transforms import convert_or_reject, good_rows
 from dimload.plans.inputs import CUSTOMER_ATTRS, EMPLOYEE_ATTRS, read_input
-from dimload.plans.ods import ODS_SALES_COLUMNS, ods_sales_rows, sales_checks
+from dimload.plans.ods import ODS_SALES_COLUMNS, load_ods_customers, ods_sales_rows, sales_checks
 from dimload.sources.tables import append_table, create_empty, reload_table
 
 CUSTOMER_KEY, EMPLOYEE_KEY = ["CustomerAccountNumber"], ["EmployeeID"]
@@ -301,3 +302,9 @@ def dim_customer_scd2(spark: SparkSession, folder: str) -> DataFrame:
     with its validity dates, so facts can be keyed by the version valid on the order day."""
     batches = read_input(spark, folder, "customer_batches")
     return reload_table(scd2_replay(batches, CUSTOMER_KEY, CUSTOMER_ATTRS, "CustomerKey"), "dim_customer_scd2")
+
+
+def reconcile_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the operational customer table and the customer dimension, and report for each account whether they agree."""
+    store, dimension = load_ods_customers(spark, folder), dim_customer_scd1(spark, folder)
+    return reconcile(store, dimension, "CustomerAccountNumber", CUSTOMER_ATTRS, ("store", "dimension"))

@@ -3,7 +3,7 @@
 A workbook is a zip archive of XML parts: ``xl/workbook.xml`` names the sheets, ``xl/_rels`` maps them
 to ``xl/worksheets/sheetN.xml``, and cell text is inline or in ``xl/sharedStrings.xml``. Each file is
 decoded by the task that reads it (files are the unit of parallelism); nothing passes through the
-Spark driver. Legacy ``.xls`` needs ``xlrd`` and is decoded with it when it is installed.
+Spark driver. Legacy ``.xls`` workbooks are not supported.
 """
 
 from __future__ import annotations
@@ -75,22 +75,8 @@ def xlsx_rows(content: bytes, sheet: str) -> Iterator[tuple[int, list[str | None
             yield int(row.get("r")), [cells.get(i) for i in range(width)]
 
 
-def xls_rows(content: bytes, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
-    """Rows of a legacy ``.xls`` sheet, decoded with ``xlrd`` when it is installed."""
-    try:
-        import xlrd
-    except ImportError as exc:
-        raise RuntimeError("reading .xls workbooks needs the xlrd package") from exc
-    book = xlrd.open_workbook(file_contents=content)
-    if sheet not in book.sheet_names():
-        return
-    ws = book.sheet_by_name(sheet)
-    for r in range(ws.nrows):
-        yield r + 1, [str(v) if v not in ("", None) else None for v in ws.row_values(r)]
-
-
 def sheet_rows(path: str, content: bytes, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
-    """Rows of ``sheet`` in the workbook at ``path`` (format chosen by extension)."""
+    """Rows of ``sheet`` in the ``.xlsx`` workbook at ``path``; a legacy ``.xls`` workbook fails."""
     if path.lower().endswith(".xls"):
-        return xls_rows(content, sheet)
+        raise ValueError(f"{path}: only .xlsx workbooks can be read")
     return xlsx_rows(content, sheet)

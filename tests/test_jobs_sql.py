@@ -41,6 +41,7 @@ UNORDERED = [
     ("repeated_deliveries", lines.repeated_deliveries),
     ("rejects_by_file", reports.rejects_by_file),
     ("employee_salary_history", warehouse.employee_salary_history),
+    ("reconciled_customers", warehouse.reconcile_customer_dimension),
     ("order_status", order_status.order_status_stream),
 ]
 ORDERED = [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from table_rows import data_dir
 
 from dimload.functions import date_rule, parse_date
-from dimload.operators.quality import apply_mapping
+from dimload.operators.quality import apply_mapping, reconcile
 from dimload.plans import medallion, ods
 from dimload.plans.bronze import BronzeTable, order_event_runs
 from dimload.sources.files import BadLines, reload_from_files
@@ -113,3 +113,14 @@ def test_reject_log_keeps_earlier_runs(spark):
     runs = [ods.technical_rejects_log(spark, folder, dt.datetime(2025, 1, day)).count() for day in (1, 2)]
     assert runs[0] == runs[1] > 0
     assert spark.table(ods.REJECT_LOG).count() == before + sum(runs)
+
+
+def test_reconcile_with_null_keys_and_one_sided_keys(spark):
+    schema = "k string, b int, a int"
+    left = spark.createDataFrame([("1", 1, 1), ("1", 2, 2), ("2", 1, None), ("3", 1, 9), ("3", 9, 1), (None, 1, 1), ("l", None, None)], schema)
+    right = spark.createDataFrame([("1", 2, 2), ("2", 5, 5), ("3", 1, 1), (None, 1, 2), ("r", None, None)], schema)
+    got = {r.k: (r.status, r.differing) for r in reconcile(left, right, "k", ["b", "a"], ("left", "right")).collect()}
+    assert got == {
+        "1": ("equal", None), "2": ("different", ["a", "b"]), "3": ("different", []), None: ("different", ["a"]),
+        "l": ("only_left", None), "r": ("only_right", None),
+    }
