@@ -13,9 +13,17 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimload.plans.inputs import CUSTOMER_ATTRS, read_input
+from dimload.plans.inputs import CUSTOMER_ATTRS, read_input, run_time
 from dimload.operators.transforms import REJECT_COLUMN, convert_or_reject
-from dimload.plans.ods import ODS_SALES_COLUMNS, ods_customer_rows, ods_sales_rows, sales_checks, technical_rejects_log
+from dimload.plans.ods import (
+    ODS_SALES_COLUMNS,
+    employee_reject_rows,
+    ods_customer_rows,
+    ods_sales_rows,
+    sales_checks,
+    sales_reject_rows,
+    staged_employee_sheet,
+)
 
 MONEY = "decimal(20,4)"
 
@@ -95,7 +103,10 @@ def reject_counts(log: DataFrame) -> DataFrame:
 
 def reject_summary(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
     """Reject counts of one run of the employee and sales loads."""
-    return reject_counts(technical_rejects_log(spark, folder, at))
+    at = run_time(at)
+    sheet = staged_employee_sheet(read_input(spark, folder, "employee_sheet"))
+    employees = employee_reject_rows(sheet, read_input(spark, folder, "geography_feed"), at)
+    return reject_counts(employees.unionByName(sales_reject_rows(read_input(spark, folder, "sales_feed"), at)))
 
 
 def rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
