@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,22 @@ def run_available(stream: DataFrame, target: str, checkpoint: str) -> None:
 MAX_FILES_PER_BATCH = 1000
 # The file source forgets files older than this, measured against the newest one; late files must still count.
 MAX_FILE_AGE = "36500d"
+# Tasks that list files together.
+LISTING_TASKS = 16
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside list their files, and those of every batch, with :data:`LISTING_TASKS` tasks.
+
+    Each path has a task of its own otherwise, and every task reports to the driver."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(LISTING_TASKS, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def ingest_file_stream(
@@ -59,11 +76,12 @@ def ingest_file_stream(
     ``_source_file`` (the file's path) and ``_ingestion_time``. A file already taken is never read
     again, even when it is delivered a second time.
     """
-    stream = (
-        spark.readStream.format(format).schema(schema).options(**(options or {}))
-        .option("maxFilesPerTrigger", max_files_per_batch).option("maxFileAge", MAX_FILE_AGE).load(path)
-    )
-    run_available(_with_file_lineage(stream), target, checkpoint)
+    with _few_listing_tasks(spark):
+        stream = (
+            spark.readStream.format(format).schema(schema).options(**(options or {}))
+            .option("maxFilesPerTrigger", max_files_per_batch).option("maxFileAge", MAX_FILE_AGE).load(path)
+        )
+        run_available(_with_file_lineage(stream), target, checkpoint)
 
 
 def merge_schema(
@@ -110,15 +128,17 @@ def take_new_files(spark: SparkSession, path: str, checkpoint: str, take: Callab
             take(files.sparkSession, paths, batch)
 
     try:
-        files = (
-            spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-            .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).option("maxFileAge", MAX_FILE_AGE).load(path).select("path")
-        )
+        with _few_listing_tasks(spark):
+            files = (
+                spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+                .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).option("maxFileAge", MAX_FILE_AGE).load(path).select("path")
+            )
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):  # nothing has landed yet
             raise
         return
-    files.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    with _few_listing_tasks(spark):
+        files.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def batch_folder(table: str, batch: int) -> str:

@@ -16,7 +16,7 @@ from dimload.operators.quality import apply_mapping, reconcile
 from dimload.plans import medallion, ods
 from dimload.plans.bronze import BronzeTable, order_event_runs
 from dimload.sources.files import BadLines, reload_from_files
-from dimload.streaming import ingest_evolving, read_batches, read_bronze
+from dimload.streaming import ingest_evolving, read_batches, read_bronze, take_new_files
 
 
 def _write(path: str, text: str, encoding: str = "utf-8") -> None:
@@ -124,3 +124,21 @@ def test_reconcile_with_null_keys_and_one_sided_keys(spark):
         "1": ("equal", None), "2": ("different", ["a", "b"]), "3": ("different", []), None: ("different", ["a"]),
         "l": ("only_left", None), "r": ("only_right", None),
     }
+
+
+def test_files_of_a_run_are_listed_by_few_tasks(spark, tmp_path):
+    """The driver hears from every task, so their number must not grow with the files."""
+    for i in range(60):
+        _write(f"{tmp_path}/land/f{i}.json", "{}\n")
+    sizes = []
+
+    def take(session, paths, batch):
+        session.sparkContext.setLocalProperty("spark.jobGroup.id", "listing")
+        assert session.read.text(paths).count() == 60
+        tracker = session.sparkContext.statusTracker()
+        sizes.extend(tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds)
+
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    take_new_files(spark, f"{tmp_path}/land/*.json", f"{tmp_path}/chk", take)
+    assert 0 < max(sizes) < 60
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
