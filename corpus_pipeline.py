@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimload.llm import bpe, exact_dedup, mixing, ngram_join, quality_rules
 from dimload.llm.queries import table, word_bpe_vocabulary
-from dimload.session import new_folder
+from dimload.session import new_folder, short_lived_shuffles
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,10 +50,11 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all stages over the documents of ``folder``; each result is written to the shared folder and read
-    again, so a lost executor costs one stage at most."""
+    again, so a lost executor costs one stage at most. Shuffle files go when the query that wrote them ends."""
     docs = table(spark, folder, "documents")
-    for name, stage in STAGES:
-        path = new_folder(spark, "corpus", name.replace(" ", "_"))
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with short_lived_shuffles(spark):
+        for name, stage in STAGES:
+            path = new_folder(spark, "corpus", name.replace(" ", "_"))
+            stage(spark, docs, folder).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
