@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimload.session import path_exists
+from dimload.session import path_exists, session_setting
 
 
 def _with_file_lineage(stream: DataFrame) -> DataFrame:
@@ -42,22 +42,20 @@ def run_available(stream: DataFrame, target: str, checkpoint: str) -> None:
 MAX_FILES_PER_BATCH = 1000
 # The file source forgets files older than this, measured against the newest one; late files must still count.
 MAX_FILE_AGE = "36500d"
-# Tasks that list files together.
+# Folders and files up to this number are listed without tasks; more are listed by this many tasks together.
+LISTED_WITHOUT_TASKS = 5000
 LISTING_TASKS = 16
 
 
 @contextmanager
 def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Streams that start inside list their files, and those of every batch, with :data:`LISTING_TASKS` tasks.
+    """Streams that start inside list their files, and those of every batch, with no tasks or few.
 
-    Each path has a task of its own otherwise, and every task reports to the driver."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(min(LISTING_TASKS, int(before))))
-    try:
+    Each path has a task of its own otherwise, and tasks send what they list to the driver, several times for each file."""
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    tasks = min(LISTING_TASKS, int(spark.conf.get(f"{discovery}.parallelism")))
+    with session_setting(spark, f"{discovery}.parallelism", str(tasks)), session_setting(spark, f"{discovery}.threshold", str(LISTED_WITHOUT_TASKS)):
         yield
-    finally:
-        spark.conf.set(setting, before)
 
 
 def ingest_file_stream(
@@ -114,7 +112,8 @@ def _saved_schema(spark: SparkSession, state: str) -> T.StructType | None:
 
 
 def take_new_files(spark: SparkSession, path: str, checkpoint: str, take: Callable[[SparkSession, list[str], int], None]) -> None:
-    """Hand every file under ``path`` (a folder or glob) that no earlier run has taken to ``take``.
+    """Hand every file under ``path`` (a folder or glob) that no earlier run has taken to ``take``. A glob of folders is listed
+    faster than one of files.
 
     ``take`` gets the files of one batch, at most :data:`MAX_FILES_PER_BATCH` paths ready for a reader, and the number of the batch.
     A batch that was interrupted comes again with the same files and number, so ``take`` should replace what it wrote.

@@ -142,3 +142,15 @@ def test_files_of_a_run_are_listed_by_few_tasks(spark, tmp_path):
     take_new_files(spark, f"{tmp_path}/land/*.json", f"{tmp_path}/chk", take)
     assert 0 < max(sizes) < 60
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+
+
+def test_listing_files_sends_nothing_to_the_driver(spark, tmp_path):
+    """Listing tasks send every file they find to the driver, so a stream over some folders must not have any."""
+    for i in range(80):
+        _write(f"{tmp_path}/land/{i % 40}/f{i}.json", "{}\n")
+    seen = []
+    spark.sparkContext.setJobGroup("stream start", "made-up files")
+    take_new_files(spark, f"{tmp_path}/land/*", f"{tmp_path}/chk", lambda session, paths, batch: seen.extend(paths))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(set(seen)) == 80
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("stream start")
