@@ -115,7 +115,7 @@ def reload_from_files(
         rows = rows.observe(measured, *(m.alias(name) for name, m in measures.items()))
     rows.write.parquet(location)
     found = counts.get
-    files = len(raw.inputFiles())
+    files = len(raw._jdf.inputFiles())  # only their number leaves the JVM: names would come one by one
     if found["_headers"] != files or found["_files"] != files:
         raise ValueError(f"a file of {path} doesn't begin with the header {sep.join(columns)}")
     if found["_bad"]:

@@ -154,3 +154,12 @@ def test_listing_files_sends_nothing_to_the_driver(spark, tmp_path):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(set(seen)) == 80
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("stream start")
+
+
+def test_refresh_does_not_fetch_file_names_one_by_one(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="dimload-many-")
+    for i in range(3):
+        _write(f"{root}/f{i}.csv", f"a;b\n{i};made up\n")
+    monkeypatch.setattr(type(spark.range(1)), "inputFiles", lambda self: pytest.fail("a call for each file"))
+    table, found = reload_from_files(spark, root, ["a", "b"], ";", "made_up_files")
+    assert found["rows"] == table.count() == 3
