@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from itertools import product
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from dimload.llm import flat
+from dimload.llm import bpe, flat
 from dimload.llm.bpe import encode_documents
 from dimload.llm.html_text import extract_text, main_text
 from dimload.llm.quality_gam import fit_additive, score_documents, train_additive
@@ -98,6 +99,29 @@ def test_token_ids_equal_the_library(spark):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def _encoder() -> bpe.WordBpe:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return bpe.WordBpe(f.read())
+
+
+def test_texts_of_ever_new_words_leave_little_in_memory():
+    encoder = _encoder()
+    tracemalloc.start()
+    for start in range(0, 240_000, 20_000):
+        list(encoder.encode_all([" ".join(f"the {i:x}," for i in range(start, start + 20_000))]))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 20 << 20
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    texts = ["the old river", "old houses, the", "the river <|endoftext|> runs", "", "past the old houses"]
+    want = list(_encoder().encode_all(texts))
+    monkeypatch.setattr(bpe, "CACHE_WORDS", 3)
+    encoder = _encoder()
+    assert [ids for text in texts for ids in encoder.encode_all([text])] == want
+
+
 def test_token_counts_equal_a_search_over_all_splits(spark):
     pieces = ["▁a", "b", "ab", "▁ab", "c", "bc", "abc", "a", "▁"]
     counter = UnigramCounter(pieces)
