@@ -123,6 +123,8 @@ def reload_from_files(
     return publish_folder(spark, table, location, text_schema(list(columns))), {"rows": found["_rows"], **(measured.get if measures else {})}
 
 
+# Rows of a workbook that are handed back together.
+WORKBOOK_BLOCK_ROWS = 5000
 _WORKBOOK_META = [
     T.StructField("_source_path", T.StringType()),
     T.StructField("_sheet_name", T.StringType()),
@@ -141,7 +143,7 @@ def read_workbooks(
     """Rows of one sheet of every workbook under ``path``; row 1 is the header, every cell is text.
 
     Workbooks are decoded on executors from the ``binaryFile`` source, one file at a time, and their
-    rows are handed back per file, so a task holds one decoded workbook at most. Columns
+    rows are handed back in blocks, so a task never holds a whole decoded sheet. Columns
     bind by header name; a workbook whose sheet lacks one of ``columns`` fails the job. Empty cells are
     NULL. Adds ``_source_file`` (base name), ``_sheet_name`` and ``_extraction_time`` (``at``, default now),
     and ``_source_path`` / ``_row_no`` for lineage.
@@ -165,6 +167,9 @@ def read_workbooks(
                         index = [header.index(c) for c in cols]
                         continue
                     out.append([cells[i] if i < len(cells) else None for i in index] + [p, sheet, row_no])
+                    if len(out) == WORKBOOK_BLOCK_ROWS:
+                        yield pd.DataFrame(out, columns=out_schema.fieldNames())
+                        out = []
                 yield pd.DataFrame(out, columns=out_schema.fieldNames())
 
     files = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 
 import pytest
@@ -19,6 +20,7 @@ from dimload.sources.files import (
     read_xml,
 )
 from dimload.sources.tables import append_table, create_empty, reload_table
+from dimload.sources.workbooks import xlsx_rows
 from dimload.types import spark_type, text_schema
 
 
@@ -106,6 +108,20 @@ def test_workbooks_read_one_sheet_by_header_name(spark):
     ]
 
 
+def test_large_sheets_are_read_row_by_row(spark):
+    rows = [[f"a{i}", f"b{i}"] for i in range(12_001)]
+    book = _xlsx({"Employees$": [["A", "B"], *rows]})
+    tracemalloc.start()
+    assert sum(1 for _ in xlsx_rows(book, "Employees$")) == len(rows) + 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 << 20
+    folder = _folder()
+    _write(f"{folder}/a.xlsx", book)
+    read = read_workbooks(spark, folder, "Employees$", ["A", "B"]).select("A", "B", "_row_no").collect()
+    assert [tuple(r) for r in read] == [(*cells, i) for i, cells in enumerate(rows, start=2)]
+
+
 def test_xml_records(spark):
     folder = _folder()
     _write(f"{folder}/x/e.xml", '<Employees><Employee><A> 1 </A><B>é&amp;€"</B></Employee><Employee><A>2</A></Employee></Employees>'.encode())
