@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from dimload.llm import line_dedup, ngram_join
@@ -81,6 +82,40 @@ def test_similar_groups_miss_no_link(spark, monkeypatch, width, percent):
     assert got == _plain_groups(rows, width, percent)
 
 
+def test_shared_passages_make_no_clusters(spark, monkeypatch):
+    met, deal = [], ngram_join.deal_blocks
+
+    def watched(members):
+        met.append(members.count())
+        return deal(members)
+
+    monkeypatch.setattr(ngram_join, "deal_blocks", watched)
+    rng = random.Random(5)
+    passages = [_words(rng, 25) for _ in range(121)]
+    rows = [(i, f"{passages[i]} {_words(rng, 70)} {passages[i + 1]}") for i in range(120)]  # each quotes the one before
+    rows.append((500, rows[7][1] + " end"))
+    groups = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {i: i for i in range(120)} | {500: 7}
+    assert met[0] == 2
+
+
+@pytest.mark.parametrize("paired,task_keys", [(2, 1000), (4, 1_000_000)])
+def test_keys_of_many_documents_miss_no_link(spark, monkeypatch, paired, task_keys):
+    monkeypatch.setattr(ngram_join, "TASK_KEYS", task_keys)
+    monkeypatch.setattr(ngram_join, "PAIRED_DOCUMENTS", paired)
+    test_similar_groups_miss_no_link(spark, monkeypatch, 5, 80)
+
+
+def test_sketches_never_overstate_differences():
+    rng = np.random.default_rng(3)
+    for sizes in [(0, 1), (50, 70), (64, 65), (300, 300), (40, 1000)]:
+        common = rng.integers(0, 2**63, 200, dtype=np.uint64)
+        a, b = (np.unique(np.concatenate([common[: n // 2], rng.integers(0, 2**63, n - n // 2, dtype=np.uint64)])) for n in sizes)
+        found = ngram_join.least_differences(ngram_join.sketch(a), ngram_join.sketch(b))
+        assert found == ngram_join.least_differences(ngram_join.sketch(b), ngram_join.sketch(a)) <= len(np.setxor1d(a, b))
+        assert found > 100 or min(sizes) < 300
+
+
 def test_similar_groups_of_odd_tables(odd):
     assert ngram_join.similar_groups(odd).count() == 8
     assert ngram_join.similar_groups(odd.limit(0)).count() == 0
