@@ -82,6 +82,12 @@ class BadLines(ValueError):
         self.count = count
 
 
+def longest_field(fields: str, count: int) -> Column:
+    """Characters of the longest of the first ``count`` texts in array column ``fields``. Each is named, as Spark compiles
+    that, but no function over an array."""
+    return F.greatest(F.lit(0), *(F.length(F.get(fields, F.lit(i))) for i in range(count)))
+
+
 def reload_from_files(
     spark: SparkSession, path: str, columns: Sequence[str], sep: str, table: str, encoding: str = "UTF-8", width: int | None = None,
     measures: Mapping[str, Column] | None = None,
@@ -100,7 +106,7 @@ def reload_from_files(
     fields = F.split("line", re.escape(sep), -1)
     bad = F.size("fields") != len(columns)
     if width is not None:
-        bad |= F.exists("fields", lambda f: F.length(f) > width)
+        bad |= longest_field("fields", len(columns)) > width
     lines = raw.select(text.alias("line"), F.col("_metadata.file_path").alias("file")).select(fields.alias("fields"), header.alias("header"), "file")
     named = lines.select("*", bad.alias("bad"), *(F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)))
     counts, measured = Observation(), Observation()

@@ -15,6 +15,7 @@ from dimload.sources.files import (
     count_rows_by_extension,
     export_delimited,
     export_json,
+    longest_field,
     read_delimited,
     read_workbooks,
     read_xml,
@@ -286,3 +287,11 @@ def test_load_staging_counts_and_fails_on_a_bad_file(spark):
     with pytest.raises(Exception):
         load_staging(spark, sales, f"{bad_geo}/geography.txt", books)
     assert spark.table("sta_geography").count() == 2
+
+
+def test_longest_field_is_compiled(spark):
+    rows = spark.createDataFrame([(["a", "bcd", "ef"],), (["", ""],), (["a"],)], "fields array<string>")
+    found = rows.select(longest_field("fields", 3).alias("n"))
+    assert [r.n for r in found.collect()] == [3, 0, 1]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.startswith("*(1) Project")  # the star marks compiled steps
